@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return ("d", str(v.quantize(decimal.Decimal("0.0001"))))
     if isinstance(v, float):
-        return ("f", "nan") if math.isnan(v) else ("f", round(v, 6))
+        return ("n", 0.0) if math.isnan(v) else ("f", round(v, 6))
     if isinstance(v, dt.datetime):
         return ("t", v.replace(tzinfo=None).isoformat())
     if isinstance(v, dt.date):
