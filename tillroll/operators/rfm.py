@@ -178,3 +178,21 @@ def rfm_monthly_snapshots(
         F.col("Frequency").cast("bigint").alias("Frequency"),
         F.datediff("as_of", "latest").alias("Recency"),
     )
+
+
+def merge_invoice_partials(partials: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Combines invoice rows computed over separate parts of the lines into one row per invoice.
+
+    ``partials`` has the columns of :func:`invoice_totals`; an invoice whose
+    lines were summed in several parts gets the sum of its parts and the
+    earliest of their times, which equals summing its lines at once.
+    """
+    return partials.groupBy(*extra_keys, *INVOICE_KEYS).agg(
+        F.min("InvoiceDate").alias("InvoiceDate"),
+        F.sum("TotalBill").alias("TotalBill"),
+    )
+
+
+def customer_rfm_from_invoices(invoices: DataFrame, as_of=None, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Recency, Frequency and Monetary per customer from one row per invoice."""
+    return invoices.groupBy(*extra_keys, "CustomerID").agg(monetary(), frequency(), recency(as_of))

@@ -113,9 +113,15 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     """Reads a small marker file, or None when it does not exist."""
-    if not path_exists(spark, path):
+    fs, hpath = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
         return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    stream = fs.open(hpath)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def is_keyed_layout(spark: SparkSession, root: str) -> bool:
