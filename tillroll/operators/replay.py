@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import as_of_date, parse_invoice_ts
 from tillroll.operators import events
 from tillroll.operators.cleaning import DEFAULT_COUNTRY, clean_lines
+from tillroll.operators.rfm import by_date_text
 
 SUCCEEDED = "SUCCEEDED"
 HISTORY_COLUMNS = (
@@ -60,7 +61,8 @@ def invoice_steps(lines: DataFrame, first_steps: DataFrame, country: str | None)
     """
     cond = (F.col("file_bucket") == F.col("bucket_name")) & (F.col("file_key") == F.col("object_key"))
     added = clean_lines(lines, country).join(first_steps, cond, "inner")
-    return added.groupBy("CustomerID", "InvoiceNo", "step").agg(
+    keys = ["CustomerID", "InvoiceNo", "step"]
+    return by_date_text(added, keys, "TotalPrice").groupBy(*keys).agg(
         F.sum("TotalPrice").alias("total"),
         F.min(parse_invoice_ts("InvoiceDate")).alias("first_ts"),
     )

@@ -34,12 +34,22 @@ def invoice_totals(lines: DataFrame, extra_keys: Sequence[str] = ()) -> DataFram
     several files form one row.
     """
     keys = [*extra_keys, *INVOICE_KEYS]
-    return lines.groupBy(*keys).agg(
+    return by_date_text(lines, keys, "TotalPrice").groupBy(*keys).agg(
         invoice_first_date().alias("InvoiceDate"),
         F.sum("TotalPrice").alias("TotalBill"),
     )
 
 
+def by_date_text(lines: DataFrame, keys: Sequence[str], total: str) -> DataFrame:
+    """Sums ``total`` per key and InvoiceDate text, so each text is parsed once per invoice.
+
+    The lines of an invoice nearly always share one time text; parsing after
+    this partial sum turns one parse per line into one per invoice and text,
+    and the sum of the partial sums is the sum of the lines.
+    """
+    return lines.groupBy(*keys, "InvoiceDate").agg(F.sum(total).alias(total))
+
+
 def dedupe_invoices(df: DataFrame, keys: Sequence[str] = INVOICE_KEYS) -> DataFrame:
     """Keeps one row per key; nulls compare equal."""
     return df.dropDuplicates(list(keys))
