@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, events, ranking, reports, rfm
+from tillroll.operators import cleaning, events, learning, ranking, reports, rfm
 from tillroll.sources import tables
 
 COUNTRY = cleaning.DEFAULT_COUNTRY
@@ -199,3 +199,14 @@ def triggered_file_rfm(
     per_file = rfm.customer_rfm(lines, country, as_of, extra_keys=("file_bucket", "file_key"))
     cond = (per_file["file_bucket"] == resolved["bucket_name"]) & (per_file["file_key"] == resolved["object_key"])
     return per_file.join(resolved, cond).select("run_id", "CustomerID", "Monetary", "Frequency", "Recency")
+
+
+# Learned segments and scores
+
+
+def rfm_kmeans_segments(spark: SparkSession, root: str, country: str = COUNTRY, as_of: str = REPORT_DAY) -> DataFrame:
+    return learning.rfm_segments(customer_rfm(spark, root, country, as_of))
+
+
+def next_purchase_model(spark: SparkSession, root: str, country: str = COUNTRY) -> DataFrame:
+    return learning.next_purchase_scores(tables.retail_lines(spark, root), country)
