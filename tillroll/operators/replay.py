@@ -57,12 +57,14 @@ def file_first_steps(replayed: DataFrame) -> DataFrame:
 def invoice_steps(lines: DataFrame, first_steps: DataFrame, country: str | None) -> DataFrame:
     """Invoice parts per step: the kept lines each run adds, summed per invoice.
 
+    Lines are summed per file, invoice and time text before the join, so the
+    join moves about one row per invoice and file instead of every line.
     Lines of files no successful run added are left out by the inner join.
     """
+    per_file = by_date_text(clean_lines(lines, country), ["file_bucket", "file_key", "CustomerID", "InvoiceNo"], "TotalPrice")
     cond = (F.col("file_bucket") == F.col("bucket_name")) & (F.col("file_key") == F.col("object_key"))
-    added = clean_lines(lines, country).join(first_steps, cond, "inner")
-    keys = ["CustomerID", "InvoiceNo", "step"]
-    return by_date_text(added, keys, "TotalPrice").groupBy(*keys).agg(
+    added = per_file.join(first_steps, cond, "inner")
+    return added.groupBy("CustomerID", "InvoiceNo", "step").agg(
         F.sum("TotalPrice").alias("total"),
         F.min(parse_invoice_ts("InvoiceDate")).alias("first_ts"),
     )
