@@ -78,6 +78,10 @@ def rfm_scores(spark: SparkSession, root: str, country: str = COUNTRY, as_of: st
     return ranking.quintile_scores(customer_rfm(spark, root, country, as_of))
 
 
+def rfm_code_migration(spark: SparkSession, root: str, country: str = COUNTRY) -> DataFrame:
+    return ranking.rfm_code_migration(rfm_monthly_snapshots(spark, root, country))
+
+
 def daily_revenue(spark: SparkSession, root: str, country: str = COUNTRY) -> DataFrame:
     return rfm.daily_revenue(tables.retail_lines(spark, root), country)
 
