@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir``; only when that is unset (a local run)
-    a fresh folder is made and registered.
+    Read from ``spark.checkpoint.dir``. When that is unset, a local session
+    gets a fresh folder; a cluster session raises, because its executors
+    could not see a folder of the driver's machine.
     """
     sc = spark.sparkContext
     if sc.getCheckpointDir():
         return sc.getCheckpointDir()
     current = sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="tillroll-checkpoint-")
     sc.setCheckpointDir(current)
     return sc.getCheckpointDir()
@@ -34,6 +38,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Writes ``df`` as a Parquet table in the checkpoint folder and reads it back.
+
+    Like ``checkpointed``, but columnar and compressed: for wide rows that
+    later steps read in part.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(app: str = "tillroll", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the jobs expect: UTC and adaptive execution."""
     return (
