@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 # 06/07/2023 09:05:33: month, day, hour and minute may be one or two digits,
 # the year has four digits and seconds are optional.
 INVOICE_DATE_PATTERN = "M/d/yyyy H:m[:s]"
+_INVOICE_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?$"
 
 
 def parse_invoice_ts(c: Column | str) -> Column:
     """Invoice time text -> timestamp; any other layout or an impossible date gives null."""
-    return F.try_to_timestamp(F.col(c) if isinstance(c, str) else c, F.lit(INVOICE_DATE_PATTERN))
+    text = F.col(c) if isinstance(c, str) else c
+    return F.when(text.rlike(_INVOICE_DATE_TEXT), F.try_to_timestamp(text, F.lit(INVOICE_DATE_PATTERN)))
 
 
 def parse_invoice_date(c: Column | str) -> Column:

@@ -48,14 +48,24 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _document(text: Column, schema: T.StructType) -> Column:
+    """One JSON document as a struct; null when the text is not valid JSON or holds anything more.
+
+    The parser stops at the end of a document, so the text is read as the only
+    element of an array: whatever follows then breaks the array or adds to it.
+    """
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"mode": "PERMISSIVE"})
+    return F.when(F.size(found) == 1, found[0])
+
+
 def extract_event_payload(c: Column | str = "CloudTrailEvent") -> Column:
     """Audit JSON text -> struct<eventId, eventBody>; bad JSON gives null fields, never an error."""
-    return F.from_json(_c(c), AUDIT_PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})["requestParameters"]["eventPayload"]
+    return _document(_c(c), AUDIT_PAYLOAD_SCHEMA)["requestParameters"]["eventPayload"]
 
 
 def extract_object_location(body: Column | str) -> Column:
     """Notification JSON text -> struct<bucket_name, object_key>; bad JSON gives nulls."""
-    detail = F.from_json(_c(body), NOTIFICATION_BODY_SCHEMA, {"mode": "PERMISSIVE"})["detail"]
+    detail = _document(_c(body), NOTIFICATION_BODY_SCHEMA)["detail"]
     return F.struct(detail["bucket"]["name"].alias("bucket_name"), detail["object"]["key"].alias("object_key"))
 
 

@@ -96,7 +96,7 @@ def approx_distinct_customers_by_country(lines: DataFrame, rsd: float = 0.01, ex
     estimate = known.groupBy("Country").agg(F.approx_count_distinct("CustomerID", rsd).alias("estimate"))
     small = estimate.filter(F.col("estimate") < exact_below).select("Country")
     exact = (
-        known.join(F.broadcast(small), known["Country"].eqNullSafe(small["Country"]), "left_semi")
+        known.join(small, known["Country"].eqNullSafe(small["Country"]), "left_semi")
         .distinct()
         .groupBy("Country")
         .agg(F.count(F.lit(1)).alias("exact"))

@@ -18,10 +18,12 @@ from pyspark.sql import types as T
 
 from tillroll.schemas import CSV_COLUMNS, RETAIL_CSV_SCHEMA
 
-# Options for reading and writing CSV text faithfully: doubled quotes inside
-# quoted fields, and leading or trailing spaces kept as data.
+# Options for reading and writing CSV text faithfully: doubled quotes and line
+# breaks inside quoted fields, and leading or trailing spaces kept as data.
+# Reading line breaks means that one task reads a whole file.
 CSV_READ_OPTIONS = {
     "header": "true",
+    "multiLine": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
