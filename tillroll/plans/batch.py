@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, events, learning, ranking, reports, rfm
+from tillroll.operators import cleaning, events, learning, ranking, reports, rfm, shopping
 from tillroll.sources import tables
 
 COUNTRY = cleaning.DEFAULT_COUNTRY
@@ -120,6 +120,18 @@ def approx_monetary_quantiles(spark: SparkSession, root: str, country: str = COU
     return reports.approx_monetary_quantiles(tables.retail_lines(spark, root), country)
 
 
+def customer_cohort_retention(spark: SparkSession, root: str, country: str = COUNTRY) -> DataFrame:
+    return shopping.customer_cohort_retention(tables.retail_lines(spark, root), country)
+
+
+def match_returns_to_sales(spark: SparkSession, root: str, country: str = COUNTRY) -> DataFrame:
+    return shopping.match_returns_to_sales(tables.retail_lines(spark, root), country)
+
+
+def products_bought_together(spark: SparkSession, root: str, country: str = COUNTRY, min_support: float = 0.01) -> DataFrame:
+    return shopping.products_bought_together(tables.retail_lines(spark, root), country, min_support)
+
+
 def late_file_report(spark: SparkSession, root: str, days: int = 3) -> DataFrame:
     return events.late_file_report(tables.retail_lines(spark, root), tables.object_events(spark, root), days)
 
