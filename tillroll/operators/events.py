@@ -141,32 +141,20 @@ def unmatched_runs(runs: DataFrame, audit: DataFrame, minutes: int = LOOKBACK_MI
     has a parsable notification record anywhere in the log; otherwise the
     records exist but fall outside the lookback window.
     """
-    candidates = trigger_candidates(audit)
-    resolved = resolve_trigger_objects(runs, audit, minutes).filter(F.col("object_key").isNull()).select("run_id")
-    logged_ids = candidates.select("event_id").distinct()
-    has_event = (
-        run_ids_exploded(runs, keep=())
-        .join(logged_ids, "event_id", "left_semi")
-        .select("run_id")
-        .distinct()
-        .withColumn("has_event", F.lit(True))
-    )
-    base = distinct_runs(runs).select(
-        "run_id", "name", "started_at", "status", F.size(run_event_ids("event_ids")).alias("n_ids")
+    ids, logged = run_ids_exploded(runs).alias("r"), trigger_candidates(audit).alias("e")
+    in_window = F.col("e.timestamp").between(lookback_start(F.col("r.started_at"), minutes), F.col("r.started_at"))
+    latest = F.max(F.when(in_window, F.struct("e.timestamp", "e.bucket_name", "e.object_key")))
+    found = (
+        ids.join(logged, F.col("r.event_id") == F.col("e.event_id"))
+        .groupBy("r.run_id")
+        .agg(latest["object_key"].alias("object_key"), F.lit(True).alias("has_event"))
     )
+    reason = F.when(F.size(run_event_ids("event_ids")) == 0, "no_ids").when(F.col("has_event").isNull(), "no_event")
     return (
-        base.join(resolved, "run_id", "left_semi")
-        .join(has_event, "run_id", "left")
-        .select(
-            "run_id",
-            "name",
-            "started_at",
-            "status",
-            F.when(F.col("n_ids") == 0, F.lit("no_ids"))
-            .when(F.col("has_event").isNull(), F.lit("no_event"))
-            .otherwise(F.lit("out_of_window"))
-            .alias("reason"),
-        )
+        distinct_runs(runs)
+        .join(found, "run_id", "left")
+        .filter(F.col("object_key").isNull())
+        .select("run_id", "name", "started_at", "status", reason.otherwise("out_of_window").alias("reason"))
     )
 
 

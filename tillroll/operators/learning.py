@@ -71,6 +71,8 @@ def rfm_segments(measures: DataFrame, k: int = SEGMENTS, seed: int = SEED) -> Da
     readable invoice date have no Recency and keep a null segment rather than
     being dropped.
     """
+    # Read by scaling, fitting, placing and the final join: materialise once.
+    measures = checkpointed(measures)
     model = fit_segments(measures, k, seed)
     centers = model.stages[-1].clusterCenters()
     rows = rfm_features(measures)

@@ -1,7 +1,7 @@
 """Batch queries over the input tables of a data folder.
 
 Every function takes a session and the folder holding the tables and returns
-a lazy DataFrame; nothing is collected.  Parameters default to the published
+a DataFrame; nothing is collected.  Parameters default to the published
 reporting settings: the home country, the landing bucket and the reporting day.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, events, learning, ranking, reports, rfm, shopping
+from tillroll.session import stored
 from tillroll.sources import tables
 
 COUNTRY = cleaning.DEFAULT_COUNTRY
@@ -208,9 +209,10 @@ def triggered_file_rfm(
     """RFM of each run's own triggering file, one row per (run, customer).
 
     Each resolved file is aggregated once, however many runs name it, and the
-    per-file results are then joined to the runs.
+    per-file results are then joined to the runs.  The resolved runs, one row
+    each, are stored first, so the audit log is parsed once.
     """
-    resolved = resolve_trigger_objects(spark, root, minutes).filter(F.col("object_key").isNotNull())
+    resolved = stored(resolve_trigger_objects(spark, root, minutes).filter(F.col("object_key").isNotNull()))
     lines = events.select_triggered_rows(tables.retail_lines(spark, root), resolved)
     per_file = rfm.customer_rfm(lines, country, as_of, extra_keys=("file_bucket", "file_key"))
     cond = (per_file["file_bucket"] == resolved["bucket_name"]) & (per_file["file_key"] == resolved["object_key"])

@@ -10,6 +10,8 @@ keys directly; either way each line gets the key of the file it came from.
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,11 +89,16 @@ def scan_csv_folder(
     return with_file_key(df, root).drop("_path")
 
 
-def scan_paths(spark: SparkSession, paths: Sequence[str], format: str = "csv", **options) -> DataFrame:
-    """Reads an explicit list of files without the catalog."""
-    opts = dict(CSV_READ_OPTIONS) if format == "csv" else {}
-    opts.update(options)
-    return spark.read.format(format).options(**opts).load(list(paths))
+def scan_paths(spark: SparkSession, paths: Sequence[str], schema: T.StructType = RETAIL_CSV_SCHEMA) -> DataFrame:
+    """Reads a list of CSV files and no others, without the catalog.
+
+    Characters that are wildcards elsewhere stand for themselves.  Unlike in
+    the other readers, a quoted empty text stays empty and only a missing one
+    is null.
+    """
+    literal = [re.sub(r"([\\{}\[\]*?])", r"\\\1", p) for p in paths]
+    reader = spark.read.options(**CSV_READ_OPTIONS).options(enforceSchema="false", nullValue="\x00")
+    return reader.schema(schema).csv(literal)
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -106,11 +113,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Writes a small marker file (such as the latest published batch id), replacing it."""
+    """Writes a small marker file (such as the latest published batch id), replacing it.
+
+    The text is written beside the old file and then renamed over it, so a
+    reader finds either text whole, also after a crash.
+    """
     fs, hpath = _hadoop_path(spark, path)
-    out = fs.create(hpath, True)
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    fresh = hpath.suffix(f".{uuid.uuid4().hex}")
+    out = fs.create(fresh, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    rename = getattr(hadoop, "Options$Rename")
+    options = sc._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration()).rename(
+        fs.makeQualified(fresh), fs.makeQualified(hpath), options
+    )
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller wrote itself."""
+    fs, hpath = _hadoop_path(spark, path)
+    fs.delete(hpath, True)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:

@@ -20,6 +20,7 @@ from tillroll.streaming import publish
 from tillroll.streaming.arrivals import start
 
 ARRIVALS_SCHEMA = "bucket_name string, object_key string, first_seen timestamp_ntz, deliveries bigint"
+ARRIVAL_KEYS = ["bucket_name", "object_key"]
 RESOLVED_SCHEMA = "run_id string, bucket_name string, object_key string"
 DEFAULT_LATENESS = "1 hour"
 
@@ -60,15 +61,13 @@ def stream_file_arrivals(
         .agg(F.min("time").alias("first_seen"), F.sum("d").alias("deliveries"))
     )
 
-    def merge(updated: DataFrame, batch_id: int) -> None:
-        publish.merge_by_key(spark, out, updated, ["bucket_name", "object_key"], batch_id, ARRIVALS_SCHEMA)
-
-    return start(files.writeStream.outputMode("update").foreachBatch(merge), checkpoint, once)
+    current = publish.KeyedTable(spark, out, ARRIVAL_KEYS, ARRIVALS_SCHEMA)
+    return start(files.writeStream.outputMode("update").foreachBatch(current.merge), checkpoint, once)
 
 
 def read_file_arrivals(spark: SparkSession, out: str) -> DataFrame:
     """The current table kept by :func:`stream_file_arrivals`."""
-    return publish.read_current(spark, out, ARRIVALS_SCHEMA)
+    return publish.KeyedTable(spark, out, ARRIVAL_KEYS, ARRIVALS_SCHEMA).read()
 
 
 def stream_resolve_trigger_objects(
