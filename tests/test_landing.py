@@ -67,3 +67,17 @@ def test_each_run_is_traced_to_its_own_file(spark, tmp_path):
         out = str(tmp_path / f"out{i}")
         jobs.customer_rfm_job(spark, str(tmp_path / "landing"), runs, lookup, audit, "w", f"r{i}", out)
         assert [tuple(r) for r in spark.read.parquet(f"{out}/_trigger").collect()] == [("w", f"r{i}", "b", f"f{i}")]
+
+
+def test_missed_files_are_read_by_their_own_names_and_only_once(spark, tmp_path):
+    # Made-up invoice lines for the test; the second file has a quoted empty invoice number and one without.
+    line = "{},2,X,2,12/1/2010 8:26,3,17850,United Kingdom\n"
+    for key, numbers in {"in/ä + [1].csv": ["1"], "in/ä + 1.csv": ["9"], "b c.csv": ['""', "", "7"]}.items():
+        (tmp_path / "store/b" / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "store/b" / key).write_text(HEADER + "".join(line.format(n) for n in numbers))
+    missed = spark.createDataFrame([("b", "in/ä + [1].csv"), ("b", "b c.csv"), ("b", "gone.csv")], "bucket_name string, object_key string")
+    for _ in range(2):
+        got = jobs.reprocess_missed_files_job(spark, str(tmp_path / "store"), missed, str(tmp_path / "out"), paths_at_once=2)
+        assert sorted((r.file_bucket, r.file_key, float(r.Monetary), r.Frequency) for r in got.collect()) == [
+            ("b", "b c.csv", 18.0, 2), ("b", "in/ä + [1].csv", 6.0, 1),
+        ]

@@ -264,7 +264,7 @@ def files_to_reprocess(
     )
 
 
-def late_file_report(lines: DataFrame, object_events: DataFrame, days: int = 3) -> DataFrame:
+def late_files(lines: DataFrame, object_events: DataFrame, days: int = 3) -> DataFrame:
     """Files whose newest invoice time is more than ``days`` before the file's arrival."""
     arrivals = (
         object_events.filter(F.col("detail_type") == F.lit("Object Created"))
@@ -276,6 +276,9 @@ def late_file_report(lines: DataFrame, object_events: DataFrame, days: int = 3)
         F.max(parse_invoice_ts("InvoiceDate")).alias("newest"), F.count(F.lit(1)).alias("lines")
     )
     late = F.col("arrival") > F.col("newest").cast("timestamp_ntz") + F.make_dt_interval(days=F.lit(days))
-    return per_file.join(arrivals, ["file_bucket", "file_key"]).filter(late).select(
-        "file_key", "arrival", "newest", "lines"
-    )
+    return per_file.join(arrivals, ["file_bucket", "file_key"]).filter(late)
+
+
+def late_file_report(lines: DataFrame, object_events: DataFrame, days: int = 3) -> DataFrame:
+    """Late files with their arrival, newest invoice time and number of lines."""
+    return late_files(lines, object_events, days).select("file_key", "arrival", "newest", "lines")

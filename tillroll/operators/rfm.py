@@ -20,6 +20,10 @@ from tillroll.operators.cleaning import DEFAULT_COUNTRY, clean_lines
 
 INVOICE_KEYS = ("InvoiceNo", "CustomerID")
 
+# The first and last day of the published monthly snapshots.
+FIRST_SNAPSHOT = "2022-02-01"
+LAST_SNAPSHOT = "2024-07-01"
+
 
 def invoice_first_date() -> Column:
     """The earliest parsed line time of an invoice; unreadable times are ignored."""
@@ -144,8 +148,8 @@ def daily_revenue(lines: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame
 def rfm_monthly_snapshots(
     lines: DataFrame,
     country: str = DEFAULT_COUNTRY,
-    first: str = "2022-02-01",
-    last: str = "2024-07-01",
+    first: str = FIRST_SNAPSHOT,
+    last: str = LAST_SNAPSHOT,
 ) -> DataFrame:
     """RFM per customer as of the first day of each month from ``first`` to ``last``.
 
@@ -206,3 +210,54 @@ def merge_invoice_partials(partials: DataFrame, extra_keys: Sequence[str] = ())
 def customer_rfm_from_invoices(invoices: DataFrame, as_of=None, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Recency, Frequency and Monetary per customer from one row per invoice."""
     return invoices.groupBy(*extra_keys, "CustomerID").agg(monetary(), frequency(), recency(as_of))
+
+
+def late_file_rfm_impact(
+    lines: DataFrame,
+    late: DataFrame,
+    country: str = DEFAULT_COUNTRY,
+    first: str = FIRST_SNAPSHOT,
+    last: str = LAST_SNAPSHOT,
+) -> DataFrame:
+    """What each late file changes in the monthly snapshots published before it arrived.
+
+    ``late`` names files by file_bucket and file_key with their ``arrival``.
+    Every kept line adds money, so a file changes a customer's snapshots from
+    the first one that sees an invoice it has lines of, and all later ones.
+    That makes it enough to compare each invoice with itself less the file's
+    lines; no snapshot is computed twice.
+    """
+    file, first_c, last_c = ["file_bucket", "file_key"], F.lit(first).cast("date"), F.lit(last).cast("date")
+
+    def snapshot(ts):
+        return F.when(ts.isNotNull(), F.greatest(F.add_months(F.trunc(ts, "month"), 1), first_c))
+
+    parts = invoice_totals(clean_lines(lines, country), file)
+    invoice = Window.partitionBy(*INVOICE_KEYS)
+    by_time = invoice.orderBy(F.col("InvoiceDate").asc_nulls_last(), *file)
+    earliest = F.min("InvoiceDate").over(invoice)
+    others = F.when(F.row_number().over(by_time) == 1, F.lead("InvoiceDate").over(by_time)).otherwise(earliest)
+    total = F.sum("TotalBill").over(invoice)
+    touched = parts.select(
+        *file,
+        "CustomerID",
+        snapshot(earliest).alias("seen"),
+        total.alias("total"),
+        snapshot(others).alias("seen_without"),
+        (total - F.col("TotalBill")).alias("total_without"),
+    )
+    published = late.select(*file, F.least(F.to_date(F.trunc("arrival", "month")), last_c).alias("latest"))
+    changed = touched.join(published, file).filter(F.col("seen") <= F.col("latest"))
+    without = F.when(F.col("seen_without") <= F.col("latest"), F.col("total_without")).otherwise(0)
+    customers = changed.groupBy(*file, "CustomerID", "latest").agg(
+        F.min("seen").alias("seen"), F.sum(F.col("total") - without).alias("money")
+    )
+    impact = customers.groupBy(*file, "latest").agg(
+        F.min("seen").alias("seen"), F.count("*").alias("customers"), F.sum("money").alias("money")
+    )
+    return published.join(impact.drop("latest"), file, "left").select(
+        *file,
+        F.coalesce(F.months_between("latest", "seen").cast("bigint") + 1, F.lit(0)).alias("snapshots"),
+        F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
+        F.coalesce("money", F.lit(0)).cast("decimal(38,4)").alias("monetary_change"),
+    )

@@ -137,6 +137,11 @@ def late_file_report(spark: SparkSession, root: str, days: int = 3) -> DataFrame
     return events.late_file_report(tables.retail_lines(spark, root), tables.object_events(spark, root), days)
 
 
+def late_file_rfm_impact(spark: SparkSession, root: str, country: str = COUNTRY, days: int = 3) -> DataFrame:
+    lines = tables.retail_lines(spark, root)
+    return rfm.late_file_rfm_impact(lines, events.late_files(lines, tables.object_events(spark, root), days), country)
+
+
 # Event tracing
 
 
