@@ -2,17 +2,17 @@
 
 The model is a bigram model with Dirichlet smoothing:
 p(word | before) = (pairs + weight * p(word)) / (count(before) + weight), where
-p(word) is the add-one unigram probability. The pairs of all training texts
-live in tries, one per shard of the pairs: sorted contexts, monotone pointers
-to each context's successors, and the successors with their quantised
-logarithmic frequencies. Contexts and pointers are Elias-Fano coded, and all
-levels are memory-mapped while a shard answers.
+p(word) is the add-one unigram probability. Words are counted first. Then the
+pairs of all training texts go into tries, one per shard of the pairs: sorted
+contexts, monotone pointers to each context's successors, and the successors
+with their quantised smoothed probabilities. Contexts and pointers are
+Elias-Fano coded, and all levels are memory-mapped while a shard answers.
 """
 
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from zlib import crc32
 
@@ -26,14 +26,19 @@ from tillroll.llm.blocks import Arrays, answer, ask, expand, in_order, shard_cou
 from tillroll.llm.texts import documents, fold
 from tillroll.session import stored
 
-KINDS = {"key": "<u8", "count": "<u4"}
-END = 2  # stands for the hash of the end mark
-PAIR = np.uint64(1)  # set in the keys of pairs, not in those of words
+WORDS = {"key": "<u8", "count": "<u4"}
+PAIRS = {**WORDS, "word": "<u2", "context": "<u8"}
+END = 1  # stands for the hash of the end mark
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _RELATIVE = np.uint64((1 << 40) - 1)
 STEPS = 4096  # quantisation steps per factor of ten
 
 
+def quantised(probabilities: np.ndarray) -> np.ndarray:
+    """Probabilities as steps below 1; 16 bits reach down to 1e-15."""
+    return np.round(-np.log10(probabilities) * STEPS).astype(np.uint16)
+
+
 class Monotone:
     """Elias-Fano code of a non-decreasing sequence: low bytes as they are, the rest in unary."""
 
@@ -63,15 +68,15 @@ def mapped(folder: str, name: str, values: np.ndarray) -> np.ndarray:
 class Trie:
     """Pairs by context and successor. A pair's key holds 24 bits of its context and 40 of the pair."""
 
-    def __init__(self, folder: str, pairs: np.ndarray, counts: np.ndarray) -> None:
+    def __init__(self, folder: str, pairs: np.ndarray, probabilities: np.ndarray) -> None:
         contexts, starts = np.unique(pairs >> np.uint64(40), return_index=True)
         self.contexts = Monotone(folder, "contexts", contexts)
         self.pointers = Monotone(folder, "pointers", np.append(starts, len(pairs)).astype(np.uint64))
         self.successors = mapped(folder, "successors", pairs & _RELATIVE)
-        self.levels = mapped(folder, "levels", np.round(np.log10(counts) * STEPS).astype(np.uint16) + 1)
+        self.levels = mapped(folder, "levels", quantised(probabilities) + np.uint16(1))
 
     def find(self, pairs: np.ndarray) -> np.ndarray:
-        """Quantised frequency of each pair, 0 for unknown ones: search its successor among its context's alone."""
+        """Quantised probability of each pair plus 1, or 0 for unknown ones: search its successor among its context's alone."""
         contexts, pointers = self.contexts.values(), self.pointers.values().astype(np.int64)
         found = np.zeros(len(pairs), dtype=np.uint16)
         if not len(contexts):
@@ -104,34 +109,56 @@ class Tokens:
             number[w] = xxh64_intdigest(w) & ~1
         hashes = np.fromiter(chain.from_iterable((*map(number.__getitem__, w), END) for w in words), dtype=np.uint64, count=int(self.sizes.sum()))
         self.first = np.cumsum(self.sizes) - self.sizes
-        before = np.empty_like(hashes)
-        before[1:] = hashes[:-1]
-        before[self.first] = END  # as often as texts end, they start
-        pairs = (hashes * _ODD) ^ (before * np.uint64(0xD6E8FEB86659FD93))
-        pairs = (pairs ^ (pairs >> np.uint64(31))) * _ODD
-        pairs = ((before * _ODD) & ~_RELATIVE) | (pairs >> np.uint64(24)) | PAIR
-        self.learned = np.array([crc32(str(i).encode()) % folds != held_out for i in self.ids.tolist()])
-        learned = np.repeat(self.learned, self.sizes)
         self.words, self.word = np.unique(hashes, return_inverse=True)
-        self.pairs, self.pair = np.unique(pairs, return_inverse=True)
-        self.before = np.empty_like(self.word)
-        self.before[1:] = self.word[:-1]
-        self.before[self.first] = np.searchsorted(self.words, np.uint64(END))
-        self.keys = np.concatenate([self.words, self.pairs])
-        counts = [np.bincount(n, weights=learned, minlength=len(k)) for n, k in ((self.word, self.words), (self.pair, self.pairs))]
-        self.counts = np.concatenate(counts).astype(np.uint32)
-
-
-def count_tokens(asked: Arrays) -> tuple[np.ndarray, list[int]]:
-    """Exact counts of words and quantised frequencies of pairs; the totals are all tokens and all different ones."""
-    keys, number = np.unique(asked["key"], return_inverse=True)
-    counts = np.bincount(number, weights=asked["count"])
-    pair = keys & PAIR == PAIR
-    known = pair & (counts > 0)
-    given = counts.astype(np.uint64)
-    with tempfile.TemporaryDirectory() as folder:
-        given[pair] = Trie(folder, keys[known], counts[known]).find(keys[pair])
-    return given[number], [int(counts[~pair].sum()), int(np.count_nonzero(counts[~pair]))]
+        learned = [crc32(str(i).encode()) % folds != held_out for i in self.ids.tolist()]
+        self.learned = np.repeat(learned, self.sizes)
+
+    def questions(self) -> Arrays:
+        return {"key": self.words, "count": np.bincount(self.word, weights=self.learned, minlength=len(self.words))}
+
+
+class Pairs:
+    """The pairs of a block's tokens. ``counts`` and ``alone`` are its words' counts and unigram probabilities."""
+
+    def __init__(self, tokens: Tokens, counts: np.ndarray, alone: np.ndarray) -> None:
+        before = np.empty_like(tokens.word)
+        before[1:] = tokens.word[:-1]
+        before[tokens.first] = np.searchsorted(tokens.words, np.uint64(END))  # as often as texts end, they start
+        context = tokens.words * _ODD
+        pairs = context[tokens.word] ^ (tokens.words * np.uint64(0xD6E8FEB86659FD93))[before]
+        pairs = (pairs ^ (pairs >> np.uint64(31))) * _ODD
+        self.keys, self.pair = np.unique((context[before] & ~_RELATIVE) | (pairs >> np.uint64(24)), return_inverse=True)
+        place = np.empty(len(self.keys), dtype=np.int64)
+        place[self.pair] = np.arange(len(self.pair))
+        self.alone, self.context = alone[tokens.word[place]], counts[before[place]]
+        self.learned = tokens.learned
+
+    def questions(self) -> Arrays:
+        counts = np.bincount(self.pair, weights=self.learned, minlength=len(self.keys))
+        return {"key": self.keys, "count": counts, "word": quantised(self.alone), "context": self.context}
+
+
+def count_words(asked: Arrays) -> tuple[np.ndarray, list[int]]:
+    """How often each word occurs in training; the totals are all tokens and all different ones."""
+    _, number = np.unique(asked["key"], return_inverse=True)
+    counts = np.bincount(number, weights=asked["count"]).astype(np.uint64)
+    return counts[number], [int(counts.sum()), int(np.count_nonzero(counts))]
+
+
+def pair_model(weight: float) -> Callable[[Arrays], tuple[np.ndarray, list[int]]]:
+    """Builds a shard's trie of smoothed probabilities and looks all its pairs up."""
+
+    def look_up(asked: Arrays) -> tuple[np.ndarray, list[int]]:
+        keys, first, number = np.unique(asked["key"], return_index=True, return_inverse=True)
+        counts = np.bincount(number, weights=asked["count"])
+        known = counts > 0
+        own = first[known]
+        alone = 10 ** (asked["word"][own] / -STEPS)
+        smoothed = (counts[known] + weight * alone) / (asked["context"][own] + weight)
+        with tempfile.TemporaryDirectory() as folder:
+            return Trie(folder, keys[known], smoothed).find(keys)[number], []
+
+    return look_up
 
 
 def score_texts(docs: DataFrame, folds: int, held_out: int, weight: float = 2000.0) -> DataFrame:
@@ -145,30 +172,37 @@ def score_texts(docs: DataFrame, folds: int, held_out: int, weight: float = 2000
     blocks = text_blocks(docs, 4_000_000)
     shards = shard_count(blocks, 8_000_000)
 
-    def questions(row: dict) -> Arrays:
-        tokens = Tokens(row, folds, held_out)
-        return {"key": tokens.keys, "count": tokens.counts}
+    def ask_words(row: dict) -> Arrays:
+        return Tokens(row, folds, held_out).questions()
 
-    answered = stored(answer(ask(blocks, questions, KINDS, shards), count_tokens, KINDS))
-    totals = answered.agg(F.sum(F.col("totals")[0]), F.sum(F.col("totals")[1])).first()
+    words = stored(answer(ask(blocks, ask_words, WORDS, shards), count_words, WORDS))
+    totals = words.agg(F.sum(F.col("totals")[0]), F.sum(F.col("totals")[1])).first()
     total, different = (t or 0 for t in totals)
+    known = with_answers(blocks, words, "words")
+
+    def read(row: dict) -> tuple[Tokens, np.ndarray, np.ndarray, Pairs]:
+        tokens = Tokens(row, folds, held_out)
+        counts = in_order(row["words"], tokens.words, shards, "<u8")
+        alone = (counts + 1.0) / (total + different + 1)
+        return tokens, counts, alone, Pairs(tokens, counts, alone)
+
+    def ask_pairs(row: dict) -> Arrays:
+        return read(row)[-1].questions()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
-                row = batch.slice(at, 1).to_pylist()[0]
-                tokens = Tokens(row, folds, held_out)
-                given = in_order(row["answers"], tokens.keys, shards, "<u8")
-                count, level = given[: len(tokens.words)].astype(float), given[len(tokens.words) :].astype(float)
-                alone = (count + 1) / (total + different + 1)
-                pairs = np.where(level > 0, 10 ** ((level - 1) / STEPS), 0)
-                smoothed = (pairs[tokens.pair] + weight * alone[tokens.word]) / (count[tokens.before] + weight)
-                sums = [np.add.reduceat(x, tokens.first) for x in ((count > 0)[tokens.word].astype(np.int64), np.log10(alone)[tokens.word], np.log10(smoothed))]
+                tokens, counts, alone, pairs = read(row := batch.slice(at, 1).to_pylist()[0])
+                level = in_order(row["pairs"], pairs.keys, shards, "<u2").astype(float)
+                unseen = np.log10(weight * pairs.alone / (pairs.context + weight))
+                smoothed = np.where(level > 0, (1 - level) / STEPS, unseen)
+                sums = [np.add.reduceat(x, tokens.first) for x in ((counts > 0)[tokens.word].astype(np.int64), np.log10(alone)[tokens.word], smoothed[pairs.pair])]
                 columns = [tokens.ids, tokens.sizes, sums[0], np.full(len(tokens.ids), total), sums[1], sums[2]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     scores = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return with_answers(blocks, answered, "answers").mapInArrow(score, scores)
+    pairs = answer(ask(known, ask_pairs, PAIRS, shards), pair_model(weight), PAIRS)
+    return with_answers(known, pairs, "pairs").mapInArrow(score, scores)
 
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
