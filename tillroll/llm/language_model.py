@@ -30,7 +30,7 @@ WORDS = {"key": "<u8", "count": "<u4"}
 PAIRS = {**WORDS, "word": "<u2", "context": "<u8"}
 END = 1  # stands for the hash of the end mark
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_RELATIVE = np.uint64((1 << 40) - 1)
+_CONTEXT, _SUCCESSOR = np.uint64(24), np.uint64(32)  # bits of a pair's key
 STEPS = 4096  # quantisation steps per factor of ten
 
 
@@ -66,13 +66,16 @@ def mapped(folder: str, name: str, values: np.ndarray) -> np.ndarray:
 
 
 class Trie:
-    """Pairs by context and successor. A pair's key holds 24 bits of its context and 40 of the pair."""
+    """Pairs by context and successor. A pair's key holds 24 bits of its context, then 32 of the pair.
+
+    Among a billion pairs, one in 70 million unknown ones is taken for a known one.
+    """
 
     def __init__(self, folder: str, pairs: np.ndarray, probabilities: np.ndarray) -> None:
-        contexts, starts = np.unique(pairs >> np.uint64(40), return_index=True)
+        contexts, starts = np.unique(pairs >> _SUCCESSOR, return_index=True)
         self.contexts = Monotone(folder, "contexts", contexts)
         self.pointers = Monotone(folder, "pointers", np.append(starts, len(pairs)).astype(np.uint64))
-        self.successors = mapped(folder, "successors", pairs & _RELATIVE)
+        self.successors = mapped(folder, "successors", pairs.astype(np.uint32))
         self.levels = mapped(folder, "levels", quantised(probabilities) + np.uint16(1))
 
     def find(self, pairs: np.ndarray) -> np.ndarray:
@@ -81,15 +84,15 @@ class Trie:
         found = np.zeros(len(pairs), dtype=np.uint16)
         if not len(contexts):
             return found
-        at = np.minimum(np.searchsorted(contexts, pairs >> np.uint64(40)), len(contexts) - 1)
-        wanted, low, end = pairs & _RELATIVE, pointers[at], pointers[at + 1]
+        at = np.minimum(np.searchsorted(contexts, pairs >> _SUCCESSOR), len(contexts) - 1)
+        wanted, low, end = pairs.astype(np.uint32), pointers[at], pointers[at + 1]
         high = end.copy()
         for _ in range(int((end - low).max()).bit_length()):
             middle = (low + high) >> 1
             less = (self.successors[np.minimum(middle, len(self.successors) - 1)] < wanted) & (low < high)
             low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
         place = np.minimum(low, len(self.successors) - 1)
-        hit = (contexts[at] == pairs >> np.uint64(40)) & (low < end) & (self.successors[place] == wanted)
+        hit = (contexts[at] == pairs >> _SUCCESSOR) & (low < end) & (self.successors[place] == wanted)
         found[hit] = self.levels[place[hit]]
         return found
 
@@ -124,10 +127,10 @@ class Pairs:
         before = np.empty_like(tokens.word)
         before[1:] = tokens.word[:-1]
         before[tokens.first] = np.searchsorted(tokens.words, np.uint64(END))  # as often as texts end, they start
-        context = tokens.words * _ODD
-        pairs = context[tokens.word] ^ (tokens.words * np.uint64(0xD6E8FEB86659FD93))[before]
+        mixed = tokens.words * _ODD
+        pairs = mixed[tokens.word] ^ (tokens.words * np.uint64(0xD6E8FEB86659FD93))[before]
         pairs = (pairs ^ (pairs >> np.uint64(31))) * _ODD
-        self.keys, self.pair = np.unique((context[before] & ~_RELATIVE) | (pairs >> np.uint64(24)), return_inverse=True)
+        self.keys, self.pair = np.unique((mixed >> np.uint64(64) - _CONTEXT << _SUCCESSOR)[before] | (pairs >> np.uint64(64) - _SUCCESSOR), return_inverse=True)
         place = np.empty(len(self.keys), dtype=np.int64)
         place[self.pair] = np.arange(len(self.pair))
         self.alone, self.context = alone[tokens.word[place]], counts[before[place]]
