@@ -24,14 +24,14 @@ Arrays = dict[str, np.ndarray]
 BLOCK = "block long, size long, ids binary, ends binary, text binary"
 
 
-def squeeze(values: np.ndarray) -> bytes:
+def squeeze(values: np.ndarray, level: int = 1) -> bytes:
     """An array as compressed bytes, led by its length.
 
     First bytes of all values come first, then all second ones and so on,
     which packs sorted and small numbers well.
     """
     raw = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", compression_level=level).compress(raw, asbytes=True)
 
 
 def expand(packed: bytes, kind: str) -> np.ndarray:
@@ -50,7 +50,7 @@ def text_blocks(docs: DataFrame, size: int = 8_000_000) -> DataFrame:
             held.sort()
             ends = np.cumsum([len(t) for _, t in held])
             row = {"block": number, "size": int(ends[-1]), "ids": squeeze(np.array([i for i, _ in held], dtype="<i8")), "ends": squeeze(ends.astype("<i8"))}
-            return pa.RecordBatch.from_pylist([row | {"text": squeeze(np.frombuffer(b"".join(t for _, t in held), dtype=np.uint8))}])
+            return pa.RecordBatch.from_pylist([row | {"text": squeeze(np.frombuffer(b"".join(t for _, t in held), dtype=np.uint8), level=3)}])
 
         held: list[tuple[int, bytes]] = []
         total = 0
