@@ -38,4 +38,5 @@ LINE_COLUMNS = CSV_COLUMNS + FILE_COLUMNS
 # Exact money types: prices carry four decimals, sums are widened to the
 # largest precision so that no total can overflow.
 PRICE_TYPE = T.DecimalType(18, 4)
+LARGE_PRICE_TYPE = T.DecimalType(28, 4)
 MONEY_TYPE = T.DecimalType(38, 4)
