@@ -92,6 +92,11 @@ def stream_resolve_trigger_objects(
     with no match is emitted with nulls.  Repeated run rows and re-logged
     records do not add rows.  Results go to a Parquet folder through Spark's
     file sink, which commits each batch exactly once.
+
+    Rows that arrive later than ``lateness`` are dropped, and runs that needed
+    them stay without a file. :func:`late_rows_dropped` counts them; if there
+    are any, :func:`tillroll.operators.events.resolve_trigger_objects` over the
+    whole tables gives the right files.
     """
     # Watermarks need instants; times without a zone are read in the session's zone.
     timed_runs = runs.withColumn("started_at", F.col("started_at").cast("timestamp")).withWatermark(
@@ -119,6 +124,16 @@ def stream_resolve_trigger_objects(
     return start(writer, checkpoint, once)
 
 
+def late_rows_dropped(query: StreamingQuery) -> int:
+    """Rows that came behind the watermark and were dropped, over the batches whose progress Spark still holds.
+
+    Spark counts a row once in each stateful step that drops it, and after
+    partial aggregation, so the number shows whether rows were lost rather
+    than exactly how many.
+    """
+    return sum(step.numRowsDroppedByWatermark for batch in query.recentProgress for step in batch.stateOperators)
+
+
 def read_resolved_runs(spark: SparkSession, out: str) -> DataFrame:
     """Runs resolved so far by :func:`stream_resolve_trigger_objects`, one row per run."""
     return spark.read.schema(RESOLVED_SCHEMA).parquet(out)
