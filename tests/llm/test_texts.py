@@ -7,6 +7,7 @@ from collections import Counter
 from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillroll.llm.decontamination import Pattern, find_leaks, without_leaks
@@ -51,9 +52,8 @@ def test_crowded_fingerprints_keep_every_link(spark):
         assert len({root.get(q, q) for q in near}) == 1
 
 
-def test_repeated_bytes(docs_of, prose, odd):
-    passage = prose(60, 1)
-    texts = odd + [passage, "é" + passage[:150], passage + passage, prose(40, 2) + passage[20:], "x" * 120, passage[:99], "é" * 90]
+def left_bytes(texts):
+    """By comparing all strings of 100 bytes: each text's size, bytes removed, stretches removed, and hash of the rest."""
     seen, want = set(), {}
     for i, t in enumerate(texts):
         raw = (t or "").encode()
@@ -64,6 +64,13 @@ def test_repeated_bytes(docs_of, prose, odd):
             seen.add(raw[p : p + 100])
         left = bytes(c for c, g in zip(raw, gone, strict=True) if not g)
         want[i] = (len(raw), sum(gone), len(re.findall(b"\1+", bytes(gone))), hashlib.sha256(left).hexdigest())
+    return want
+
+
+def test_repeated_bytes(docs_of, prose, odd):
+    passage = prose(60, 1)
+    texts = odd + [passage, "é" + passage[:150], passage + passage, prose(40, 2) + passage[20:], "x" * 120, passage[:99], "é" * 90]
+    want = left_bytes(texts)
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept).decode()) for r in cut_texts(docs_of(texts), digest).collect()}
     assert got == want
     cut = without_repeats(docs_of(texts))
@@ -71,6 +78,16 @@ def test_repeated_bytes(docs_of, prose, odd):
     assert {r.doc_id: len(r.text) for r in cut.collect()}[8] == len(passage)
 
 
+def test_repeats_do_not_depend_on_blocks(docs_of, prose):
+    passage = prose(80, 1)
+    texts = [passage, passage] + [prose(20, s) + passage[s * 7 : s * 7 + 130] + prose(20, s + 50) for s in range(2, 12)]
+    apart = docs_of(texts).repartition(8, F.col("doc_id") > 0)
+    assert apart.select(F.spark_partition_id()).distinct().count() == 2
+    for docs in (apart, docs_of(texts).coalesce(1)):
+        got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept).decode()) for r in cut_texts(docs, digest).collect()}
+        assert got == left_bytes(texts)
+
+
 def test_language_model(docs_of, prose, odd):
     texts = odd + [prose(50, s) for s in range(20)]
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", lower(t)) + [None] for t in texts]

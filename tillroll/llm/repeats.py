@@ -22,7 +22,7 @@ from tillroll.llm.blocks import Arrays, answer, ask, expand, in_order, shard_cou
 from tillroll.llm.texts import documents
 
 WINDOW, ANCHOR = 100, 32
-KINDS = {"key": "<u8", "span": "<u4", "doc": "<i8", "at": "<i8"}
+KINDS = {"key": "<u8", "span": "<u4", "varied": "u1", "doc": "<i8", "at": "<i8"}
 ALONE, REPEATED, UNSURE = 0, 1, 2
 _random = np.random.default_rng(42)
 _BYTES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -93,13 +93,17 @@ class Spans:
         rank[order] = np.arange(len(order))
         return first[order], rank[number]
 
-    def settled(self, given: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From the answers about anchors: which spans are repeats, and which need their windows compared."""
+    def compared(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """As ``distinct``, and which spans equal their anchor's first, and which anchors have others."""
         lead, number = self.distinct()
         same = self.content == self.content[lead][number]
+        return lead, number, same, np.bincount(number, weights=~same, minlength=len(lead)) > 0
+
+    def settled(self, given: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From the answers about anchors: which spans are repeats, and which need their windows compared."""
+        lead, number, same, varied = self.compared()
         own = np.zeros(len(same), dtype=bool)
         own[lead] = True
-        varied = np.bincount(number, weights=~same, minlength=len(lead)) > 0
         code = given[number]
         repeated = same & (~own | (code == REPEATED))
         return repeated, ~repeated & (varied[number] | (code == UNSURE))
@@ -118,9 +122,10 @@ class Spans:
 
 
 def ask_anchors(row: dict) -> Arrays:
+    """Asks about each anchor's first span, and says whether later ones differ from it."""
     spans = Spans(row)
-    lead, _ = spans.distinct()
-    return {"key": spans.anchor[lead], "span": spans.content[lead] >> np.uint64(32), **spans.place(spans.first[lead])}
+    lead, _, _, varied = spans.compared()
+    return {"key": spans.anchor[lead], "span": spans.content[lead] >> np.uint64(32), "varied": varied, **spans.place(spans.first[lead])}
 
 
 def _first_windows(spans: Spans, given: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -134,13 +139,16 @@ def _first_windows(spans: Spans, given: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def settle(asked: Arrays) -> tuple[np.ndarray, list[int]]:
-    """Per key: the earliest place of each content stays, the rest is repeated; several contents make it unsure."""
+    """Per key: the earliest place of each content stays, the rest is repeated.
+
+    Several contents make it unsure, in different blocks or within one.
+    """
     order = np.lexsort((asked["at"], asked["doc"], asked["span"], asked["key"]))
     key, span = asked["key"][order], asked["span"][order]
     fresh = np.concatenate([[True], key[1:] != key[:-1]])
     begins = fresh | np.concatenate([[True], span[1:] != span[:-1]])
     group = np.cumsum(fresh) - 1
-    varied = np.bincount(group, weights=begins)[group] > 1
+    varied = ((np.bincount(group, weights=begins) > 1) | (np.bincount(group, weights=asked["varied"][order]) > 0))[group]
     given = np.empty(len(order), dtype="u1")
     given[order] = np.where(~begins, REPEATED, np.where(varied, UNSURE, ALONE))
     return given, []
@@ -166,7 +174,7 @@ def cut_texts(docs: DataFrame, finish: Callable[[bytes], bytes]) -> DataFrame:
         lead, _ = spans.distinct()
         given = in_order(row["answers"], spans.anchor[lead], shards, "u1")
         starts, _, first, keys = _first_windows(spans, given)
-        return {"key": keys, "span": np.zeros(len(keys)), **spans.place(starts[first])}
+        return {"key": keys, "span": np.zeros(len(keys)), "varied": np.zeros(len(keys)), **spans.place(starts[first])}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
