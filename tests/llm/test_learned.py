@@ -90,6 +90,16 @@ def test_role_repair(spark):
         assert {r.cost for r in joined} == {whole[c].cost} and "".join(r.text for r in joined).count("<|end|>") == sum(len(r.roles) for r in joined)
 
 
+def test_turns_without_a_conversation_stay(spark):
+    # Made-up chats for the test.
+    rows = [(None, 0, "user", "lost"), (None, 1, "assistant", "found"), (1, 0, "user", "a"), (1, 1, "assistant", "b")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert {r.conv_id: (r.cost, r.text) for r in chat.repair_roles(table).collect()} == {
+        None: (0, "<|user|>\nlost<|end|>\n<|assistant|>\nfound<|end|>\n"),
+        1: (0, "<|user|>\na<|end|>\n<|assistant|>\nb<|end|>\n"),
+    }
+
+
 def test_mix(docs_of, prose):
     sizes = {"a": 40, "b": 10, "c": 30, None: 5}
     texts, sources = [], []

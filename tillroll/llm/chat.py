@@ -164,7 +164,8 @@ def repair_roles(turns: DataFrame, block: int = 1024) -> DataFrame:
     ``turns`` holds conv_id, turn, role and text. Equal rows count once; rows
     of one turn number follow each other by role and text, and rows without a
     number come last. Unknown and null roles are given one at a low cost; null
-    texts are empty. A conversation gives one row for each ``block`` turn
+    texts are empty. Turns without a conv_id form one conversation, whose
+    conv_id is null. A conversation gives one row for each ``block`` turn
     numbers that it uses, and its parts joined in order are the whole text;
     nearly all have one. cost is the whole conversation's.
     """
@@ -176,7 +177,8 @@ def repair_roles(turns: DataFrame, block: int = 1024) -> DataFrame:
     costs = costs.mapInArrow(_block_costs, from_arrow_schema(COSTS))
     routes = costs.repartition("conv_id").sortWithinPartitions("conv_id", "block")
     routes = routes.mapInArrow(_routes, from_arrow_schema(ROUTES))
-    placed = rows.join(routes, ["conv_id", "block"]).repartition("conv_id", "block").sortWithinPartitions("conv_id", "block", *order)
+    same = F.expr("r.conv_id <=> w.conv_id AND r.block = w.block")
+    placed = rows.alias("r").join(routes.alias("w"), same).select("r.*", "before", "after", "last", "cost").repartition("conv_id", "block").sortWithinPartitions("conv_id", "block", *order)
     return placed.mapInArrow(_rendered, from_arrow_schema(RENDERED))
 
 
