@@ -1,7 +1,6 @@
 """Corpus pipeline: from raw documents to the mix a language model is trained on.
 
-Each stage takes (spark, docs, folder of the tables) and returns a DataFrame;
-all but the last return documents. ``run`` writes each stage's result to the
+Each stage takes (spark, docs, folder of the tables) and returns documents. ``run`` writes each stage's result to the
 shared checkpoint folder and reads it back for the next, so a lost executor
 never sets the pipeline back by more than one stage.
 """
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.decontamination import without_leaks
-from tillroll.llm.mixing import mix_sources
+from tillroll.llm.mixing import mixed_texts
 from tillroll.llm.repeats import without_repeats
 from tillroll.llm.simhash import without_near_duplicates
 from tillroll.llm.texts import documents
@@ -41,8 +40,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Says how many words of each document the training mix takes."""
-    return mix_sources(docs)
+    """The texts of the training mix, each as often as the mix takes it."""
+    return mixed_texts(docs)
 
 
 STAGES = [

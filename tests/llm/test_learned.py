@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tillroll.llm import chat
-from tillroll.llm.mixing import mix_sources
+from tillroll.llm.mixing import mix_sources, mixed_texts
 from tillroll.llm.quality import quality_of
 from tillroll.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
 from tillroll.llm.vectors import nearest
@@ -118,3 +118,19 @@ def test_mix(docs_of, prose):
         own = [r for r in rows if r.source == source]
         assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=0.05) and own[0].target <= 2 * own[0].source_size
     assert mix_sources(docs_of(["a"]).limit(0)).collect() == []
+
+
+def test_mixed_texts_are_the_words_taken(docs_of, prose):
+    texts = [None, " \n", *(" " + prose(40 + 9 * i, i) for i in range(30))]
+    docs = docs_of(texts, ["a", "b", "c"] * 10 + [None] * 2)
+    want = []
+    for r in mix_sources(docs).collect():
+        words = (texts[r.doc_id] or "").split()
+        parts = [words] * r.copies * bool(words) + [words[p.first : p.end] for p in r.ranges]
+        assert sum(map(len, parts)) == r.taken
+        want += [(r.doc_id, p) for p in parts]
+    mixed = mixed_texts(docs)
+    got = mixed.collect()
+    assert mixed.columns == docs.columns and any(len(p) < len((texts[i] or "").split()) for i, p in want)
+    assert sorted((r.doc_id, r.text.split()) for r in got) == sorted(want)
+    assert all(r.text in texts[r.doc_id] and r.n_chars == len(r.text) for r in got)

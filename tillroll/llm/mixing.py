@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import WORD, documents
+from tillroll.llm.texts import WORD, documents, numbered
 from tillroll.session import stored
 
 WEIGHTS = (5, 2, 1)
@@ -60,8 +60,10 @@ def targets(sources: DataFrame, weights: tuple[int, ...], share: float, most: fl
     return x.withColumn("target", F.least(F.col("cap"), F.coalesce(level * F.col("weight"), F.col("cap")))).drop("cap", "level")
 
 
-def _overlap(start: Column, end: Column, other_start: Column, other_end: Column) -> Column:
-    return F.greatest(F.lit(0), F.least(end, other_end) - F.greatest(start, other_start))
+def _within(first: Column, end: Column) -> Column:
+    """The document's words that lie from ``first`` to before ``end`` on its shard's band."""
+    low = F.greatest(F.lit(0), first - F.col("start")).cast("long")
+    return F.struct(low.alias("first"), (F.least("end", end) - F.col("start")).cast("long").alias("end"))
 
 
 def mix_sources(
@@ -72,18 +74,23 @@ def mix_sources(
     block: int = 16,
     shards: int = 2048,
     seed: int = 7,
+    beside: tuple[str, ...] = (),
 ) -> DataFrame:
-    """How many words of each document the mix takes.
-
-    Returns doc_id, source, size, source_size, target and taken. The mix holds
-    ``share`` times all words, in blocks of ``block`` words. Null or blank
+    """Which words of each document the mix takes.
+
+    Returns doc_id, source, size, source_size, target, copies, ranges and
+    taken, and the columns ``beside``. The mix takes the whole document
+    ``copies`` times and besides the words of each range, from number
+    ``first`` (the document's first word is 0) to before ``end``; ``taken``
+    counts them all. The mix holds ``share`` times all words, in blocks of
+    ``block`` words. Null or blank
     texts have size 0 and take 0; a null source is a source of its own. Other
     columns are ignored. An empty table gives an empty result. The result
     depends on the rows and ``seed`` alone, not on their order or partitions.
     """
     at = F.xxhash64(F.lit(seed), "doc_id", "source")
     sized = stored(
-        docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+        docs.select("doc_id", "source", *beside, F.xxhash64("text").alias("print"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
         .withColumns({"at": at, "shard": F.pmod(F.xxhash64(at), F.lit(shards)).cast("int")})
     )
     cells = sized.groupBy("source", "shard").agg(F.sum("size").alias("cell_size"))
@@ -97,18 +104,44 @@ def mix_sources(
     cells = cells.alias("c").join(quota.alias("q"), F.expr("c.source <=> q.source AND c.shard = q.shard"))
     cells = cells.select("c.source", "c.shard", "cell_size", "source_size", "target", "won")
 
-    band = Window.partitionBy("source", "shard").orderBy("at", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    band = Window.partitionBy("source", "shard").orderBy("at", "doc_id", "print").rowsBetween(Window.unboundedPreceding, 0)
     placed = sized.withColumn("end", F.sum("size").over(band)).withColumn("start", F.col("end") - F.col("size"))
     x = placed.alias("d").join(cells.alias("c"), F.expr("d.source <=> c.source AND d.shard = c.shard"))
-    x = x.select("doc_id", "d.source", "size", "source_size", "target", "start", "end", "cell_size", "won", "d.shard")
+    x = x.select("doc_id", "d.source", *beside, "size", "source_size", "target", "start", "end", "cell_size", "won", "d.shard")
     length = F.greatest(F.col("cell_size"), F.lit(1))
     words = F.least(F.col("won") * block, F.floor(F.col("cell_size") * most))
     first = F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), F.ceil(length / block)) * block
-    x = x.withColumns({"rounds": F.floor(words / length), "from": first, "to": first + words % length})
-    part = _overlap(F.col("start"), F.col("end"), F.col("from"), F.least("to", length))
-    wrapped = _overlap(F.col("start"), F.col("end"), F.lit(0), F.col("to") - length)
-    taken = (F.col("rounds") * F.col("size") + part + wrapped).cast("long")
-    return x.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    x = x.withColumns({"copies": F.floor(words / length), "from": first, "to": first + words % length})
+    parts = F.array(_within(F.col("from"), F.least("to", length)), _within(F.lit(0), F.col("to") - length))
+    x = x.withColumn("ranges", F.filter(parts, lambda r: r["end"] > r["first"]))
+    ranged = F.aggregate("ranges", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["first"])
+    taken = (F.col("copies") * F.col("size") + ranged).cast("long")
+    return x.select("doc_id", "source", *beside, "size", "source_size", "target", "copies", "ranges", taken.alias("taken"))
+
+
+def mixed_texts(docs: DataFrame) -> DataFrame:
+    """The mix itself: a row, with all columns of its document, for each text that it takes.
+
+    A document taken more than once gives several rows, and one taken in part
+    gives the text from the part's first word to before the next word after
+    it. ``n_chars``, if there is one, is counted anew.
+    """
+    rows = numbered(docs)
+    mix = mix_sources(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), beside=("row",))
+    found = rows.join(mix.where("taken > 0").select("row", "size", "copies", "ranges"), "row")
+    text = F.col("doc.text")
+
+    def cut(r: Column) -> Column:
+        words = F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+        part = F.array_join(F.slice(words, (r["first"] + 1).cast("int"), (r["end"] - r["first"]).cast("int")), "")
+        return F.when(r["end"] - r["first"] == F.col("size"), text).otherwise(part)
+
+    taken = F.concat(F.array_repeat(text, F.col("copies").cast("int")), F.transform("ranges", cut))
+    found = found.select("doc", F.explode(taken).alias("taken"))
+    own = {"text": F.col("taken")}
+    if "n_chars" in docs.columns:
+        own["n_chars"] = F.length("taken").cast(docs.schema["n_chars"].dataType)
+    return found.select(*(own.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from tillroll.session import stored
 from tillroll.sources.tables import read_table
 
 #: Characters that do not separate words: everything but the space and tab to carriage return.
@@ -20,6 +21,15 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows as column ``doc``, each with a number of its own as ``row``.
+
+    Ids can be null or repeated; these numbers can't. The rows are stored, so
+    that each keeps its number.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+
+
 def fold(doc_id: Column, parts: int) -> Column:
     """The document's fold, 0 to parts - 1, from the CRC-32 of its id as text."""
     return F.crc32(doc_id.cast("string").cast("binary")) % parts
