@@ -13,6 +13,7 @@ from xxhash import xxh64_intdigest
 from tillroll.llm.decontamination import Pattern, find_leaks, without_leaks
 from tillroll.llm.language_model import STEPS, score_texts
 from tillroll.llm.licenses import rules, scan_licenses
+from tillroll.llm.mixing import mixed_texts
 from tillroll.llm.repeats import cut_texts, digest, without_repeats
 from tillroll.llm.simhash import near_duplicates, without_near_duplicates
 
@@ -139,6 +140,20 @@ def test_licenses(docs_of, odd):
     assert got[12][1:] == got[13][1:] == (0, None, None, "", "") and got[13][0] == 1
 
 
+def test_null_and_repeated_ids(spark, prose):
+    a, b, c = prose(80, 1), prose(80, 2), prose(80, 3)
+    rows = [(None, a, "w"), (None, b, "x"), (7, c, "y"), (7, prose(80, 4), "z"), (7, c, "y"), (None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string").repartition(3)
+    kept = without_near_duplicates(docs)
+    assert Counter(map(tuple, kept.collect())) == Counter([*rows[:4], rows[5]])
+    for table in (docs, docs.coalesce(1)):
+        cut = without_repeats(table)
+        assert cut.schema.simpleString() == "struct<doc_id:int,text:string,source:string>"
+        assert Counter(map(tuple, cut.collect())) == Counter([*rows[:4], (7, "", "y"), (None, "", None)])
+    assert Counter(r.doc_id for r in score_texts(docs, 5, 1).collect()) == {None: 3, 7: 3}
+    assert sum(len(r.text.split()) for r in mixed_texts(kept).collect()) == pytest.approx(1.5 * 320, abs=16)
+
+
 def test_empty_tables(spark, docs_of):
     none = docs_of(["a"]).limit(0)
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")

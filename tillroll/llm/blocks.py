@@ -15,13 +15,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import stored
 
 Arrays = dict[str, np.ndarray]
-BLOCK = "block long, size long, ids binary, ends binary, text binary"
+BLOCK = "block long, size long, rows binary, ends binary, text binary"
+#: Stands for a null doc_id where documents are put in order.
+LAST = (1 << 63) - 1
 
 
 def squeeze(values: np.ndarray, level: int = 1) -> bytes:
@@ -40,31 +42,52 @@ def expand(packed: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, dtype=np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
 
 
-def text_blocks(docs: DataFrame, size: int = 8_000_000) -> DataFrame:
-    """Stores the texts in blocks of about ``size`` bytes, each in order of doc_id. Null texts are empty."""
+def pack_rows(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(rows.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_rows(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(packed).read_all()
+
+
+def text_blocks(docs: DataFrame, size: int = 8_000_000, beside: tuple[Column, ...] = ()) -> DataFrame:
+    """Stores the texts in blocks of about ``size`` bytes, each in order of doc_id, null last.
+
+    ``rows`` holds each text's doc_id and the columns ``beside``, so that
+    results need no join on ids, which can be null or repeated. Null texts
+    are empty.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
 
-        def made(held: list[tuple[int, bytes]]) -> pa.RecordBatch:
+        def made() -> pa.RecordBatch:
             held.sort()
-            ends = np.cumsum([len(t) for _, t in held])
-            row = {"block": number, "size": int(ends[-1]), "ids": squeeze(np.array([i for i, _ in held], dtype="<i8")), "ends": squeeze(ends.astype("<i8"))}
-            return pa.RecordBatch.from_pylist([row | {"text": squeeze(np.frombuffer(b"".join(t for _, t in held), dtype=np.uint8), level=3)}])
+            ends = np.cumsum([len(t) for *_, t, _ in held])
+            rows = pa.Table.from_batches(others).combine_chunks().take([at for *_, at in held])
+            row = {"block": number, "size": int(ends[-1]), "rows": pack_rows(rows), "ends": squeeze(ends.astype("<i8"))}
+            return pa.RecordBatch.from_pylist([row | {"text": squeeze(np.frombuffer(b"".join(t for *_, t, _ in held), dtype=np.uint8), level=3)}])
 
-        held: list[tuple[int, bytes]] = []
+        held: list[tuple[bool, int, bytes, int]] = []
+        others: list[pa.RecordBatch] = []
         total = 0
         for batch in batches:
-            for i, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                held.append((i.as_py(), text.as_py() or b""))
-                total += len(held[-1][1]) + 8
+            rest, start = batch.select([n for n in batch.schema.names if n != "text"]), 0
+            for at, (i, text) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True), 1):
+                held.append((i is None, i or 0, text.as_py() or b"", len(held)))
+                total += len(held[-1][2]) + 8
                 if total >= size:
-                    yield made(held)
-                    held, total, number = [], 0, number + 1
+                    others.append(rest.slice(start, at - start))
+                    yield made()
+                    held, others, total, start, number = [], [], 0, at, number + 1
+            others.append(rest.slice(start))
         if held:
-            yield made(held)
+            yield made()
 
-    return stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(pack, BLOCK))
+    return stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), *beside).mapInArrow(pack, BLOCK))
 
 
 def shard_count(blocks: DataFrame, size: int = 16_000_000) -> int:
@@ -99,17 +122,18 @@ def ask(blocks: DataFrame, questions: Callable[[dict], Arrays], kinds: dict[str,
 def answer(asked: DataFrame, answers: Callable[[Arrays], tuple[np.ndarray, list[int]]], kinds: dict[str, str]) -> DataFrame:
     """Each shard answers all its questions at once: columns shard, block, given and totals.
 
-    ``answers`` gets the questions of all blocks, one after another. It gives
+    ``answers`` gets the questions of all blocks, in order of the blocks. It gives
     one value for each, and totals over the shard, which come with the first
     of its rows.
     """
 
     def settle(group: pa.Table) -> pa.Table:
-        parts = {k: [expand(v.as_py(), t) for v in group[k]] for k, t in kinds.items()}
+        order = np.argsort(group["block"].to_numpy())
+        parts = {k: [expand(group[k][i].as_py(), t) for i in order.tolist()] for k, t in kinds.items()}
         sizes = [len(x) for x in parts["key"]]
         given, totals = answers({k: np.concatenate(v) for k, v in parts.items()})
         packed = [squeeze(x) for x in np.split(given, np.cumsum(sizes)[:-1])]
-        return pa.table({"shard": group["shard"], "block": group["block"], "given": pa.array(packed, pa.binary()), "totals": pa.array([totals] + [None] * (len(sizes) - 1), pa.list_(pa.int64()))})
+        return pa.table({"shard": group["shard"], "block": group["block"].take(order), "given": pa.array(packed, pa.binary()), "totals": pa.array([totals] + [None] * (len(sizes) - 1), pa.list_(pa.int64()))})
 
     return asked.groupBy("shard").applyInArrow(settle, "shard int, block long, given binary, totals array<long>")
 

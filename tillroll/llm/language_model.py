@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillroll.llm.blocks import Arrays, answer, ask, expand, in_order, shard_count, text_blocks, with_answers
+from tillroll.llm.blocks import Arrays, answer, ask, expand, in_order, shard_count, text_blocks, unpack_rows, with_answers
 from tillroll.llm.texts import documents, fold
 from tillroll.session import stored
 
@@ -101,7 +101,7 @@ class Tokens:
     """The tokens of a block's texts, each text closed by an end mark."""
 
     def __init__(self, row: dict, folds: int, held_out: int) -> None:
-        self.ids, ends = expand(row["ids"], "<i8"), expand(row["ends"], "<i8").tolist()
+        self.ids, ends = unpack_rows(row["rows"])["doc_id"].combine_chunks(), expand(row["ends"], "<i8").tolist()
         text = expand(row["text"], "u1").tobytes().lower()
         words = [text[a:b].split() for a, b in zip([0, *ends[:-1]], ends, strict=True)]
         self.sizes = np.array([len(w) + 1 for w in words])
@@ -113,7 +113,7 @@ class Tokens:
         hashes = np.fromiter(chain.from_iterable((*map(number.__getitem__, w), END) for w in words), dtype=np.uint64, count=int(self.sizes.sum()))
         self.first = np.cumsum(self.sizes) - self.sizes
         self.words, self.word = np.unique(hashes, return_inverse=True)
-        learned = [crc32(str(i).encode()) % folds != held_out for i in self.ids.tolist()]
+        learned = [i is None or crc32(str(i).encode()) % folds != held_out for i in self.ids.to_pylist()]
         self.learned = np.repeat(learned, self.sizes)
 
     def questions(self) -> Arrays:
@@ -167,7 +167,8 @@ def pair_model(weight: float) -> Callable[[Arrays], tuple[np.ndarray, list[int]]
 def score_texts(docs: DataFrame, folds: int, held_out: int, weight: float = 2000.0) -> DataFrame:
     """Log10 probabilities of all texts under a model of the texts outside one fold.
 
-    A text's fold is the CRC-32 of its doc_id as text, modulo ``folds``.
+    A text's fold is the CRC-32 of its doc_id as text, modulo ``folds``; one
+    without a doc_id is in no fold and so always learned from.
     Returns doc_id, n_tokens (words and the end), n_known (those seen in
     training), train_tokens, base_score (unigrams alone) and score. Null and
     empty texts consist of the end alone. An empty table gives no rows.
@@ -200,8 +201,8 @@ def score_texts(docs: DataFrame, folds: int, held_out: int, weight: float = 2000
                 unseen = np.log10(weight * pairs.alone / (pairs.context + weight))
                 smoothed = np.where(level > 0, (1 - level) / STEPS, unseen)
                 sums = [np.add.reduceat(x, tokens.first) for x in ((counts > 0)[tokens.word].astype(np.int64), np.log10(alone)[tokens.word], smoothed[pairs.pair])]
-                columns = [tokens.ids, tokens.sizes, sums[0], np.full(len(tokens.ids), total), sums[1], sums[2]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+                columns = [tokens.sizes, sums[0], np.full(len(tokens.ids), total), sums[1], sums[2]]
+                yield pa.RecordBatch.from_arrays([tokens.ids, *map(pa.array, columns)], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     scores = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     pairs = answer(ask(known, ask_pairs, PAIRS, shards), pair_model(weight), PAIRS)
@@ -211,4 +212,4 @@ def score_texts(docs: DataFrame, folds: int, held_out: int, weight: float = 2000
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Scores every document; a seventh of them is held out of the training."""
     scores = score_texts(documents(spark, root), folds=7, held_out=2)
-    return scores.select("doc_id", (fold(F.col("doc_id"), 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scores.select("doc_id", F.coalesce(fold(F.col("doc_id"), 7) == 2, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -15,14 +15,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from tillroll.llm.blocks import Arrays, answer, ask, expand, in_order, shard_count, text_blocks, with_answers
+from tillroll.llm.blocks import LAST, Arrays, answer, ask, expand, in_order, shard_count, text_blocks, unpack_rows, with_answers
 from tillroll.llm.texts import documents
 
 WINDOW, ANCHOR = 100, 32
-KINDS = {"key": "<u8", "span": "<u4", "varied": "u1", "doc": "<i8", "at": "<i8"}
+KINDS = {"key": "<u8", "span": "<u4", "varied": "u1", "doc": "<i8"}
 ALONE, REPEATED, UNSURE = 0, 1, 2
 _random = np.random.default_rng(42)
 _BYTES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -57,7 +58,8 @@ class Spans:
     """The spans of a block: first and last window start, anchor hash and content hash, in order of place."""
 
     def __init__(self, row: dict, chunk: int = 1 << 20) -> None:
-        self.ids, self.ends = expand(row["ids"], "<i8"), expand(row["ends"], "<i8")
+        self.rows, self.ends = unpack_rows(row["rows"]), expand(row["ends"], "<i8")
+        self.ids = self.rows["doc_id"].fill_null(LAST).to_numpy()
         self.text, self.chunk = expand(row["text"], "u1"), chunk
         self.starts = np.concatenate([[0], self.ends[:-1]])
         parts = [self._part(at) for at in range(0, max(0, len(self.text) - WINDOW + 1), chunk)]
@@ -81,9 +83,9 @@ class Spans:
         content = _mix(windows[first] * _ODD[6] + windows[last] * _ODD[5] + shape)
         return first + at, last + at, anchors[chosen[first]], content
 
-    def place(self, at: np.ndarray) -> Arrays:
-        doc = np.searchsorted(self.ends, at, side="right")
-        return {"doc": self.ids[doc], "at": at - self.starts[doc]}
+    def documents(self, at: np.ndarray) -> np.ndarray:
+        """Ids of the documents at these places."""
+        return self.ids[np.searchsorted(self.ends, at, side="right")]
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """For each distinct anchor, in order of place, its first span; for each span, its anchor's number."""
@@ -125,7 +127,7 @@ def ask_anchors(row: dict) -> Arrays:
     """Asks about each anchor's first span, and says whether later ones differ from it."""
     spans = Spans(row)
     lead, _, _, varied = spans.compared()
-    return {"key": spans.anchor[lead], "span": spans.content[lead] >> np.uint64(32), "varied": varied, **spans.place(spans.first[lead])}
+    return {"key": spans.anchor[lead], "span": spans.content[lead] >> np.uint64(32), "varied": varied, "doc": spans.documents(spans.first[lead])}
 
 
 def _first_windows(spans: Spans, given: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -141,9 +143,10 @@ def _first_windows(spans: Spans, given: np.ndarray) -> tuple[np.ndarray, np.ndar
 def settle(asked: Arrays) -> tuple[np.ndarray, list[int]]:
     """Per key: the earliest place of each content stays, the rest is repeated.
 
-    Several contents make it unsure, in different blocks or within one.
+    Several contents make it unsure, in different blocks or within one. Among
+    documents of one id, those of the earlier block come first.
     """
-    order = np.lexsort((asked["at"], asked["doc"], asked["span"], asked["key"]))
+    order = np.lexsort((asked["doc"], asked["span"], asked["key"]))
     key, span = asked["key"][order], asked["span"][order]
     fresh = np.concatenate([[True], key[1:] != key[:-1]])
     begins = fresh | np.concatenate([[True], span[1:] != span[:-1]])
@@ -163,9 +166,16 @@ def whole_characters(left: bytes) -> bytes:
     return left.decode("utf-8", "ignore").encode()
 
 
-def cut_texts(docs: DataFrame, finish: Callable[[bytes], bytes]) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans and kept: what ``finish`` makes of the bytes left."""
-    blocks = text_blocks(docs)
+def cut_texts(docs: DataFrame, finish: Callable[[bytes], bytes], beside: tuple[Column, ...] = ()) -> DataFrame:
+    """doc_id, the columns ``beside``, n_bytes, n_removed, n_spans and kept: what ``finish`` makes of the bytes left.
+
+    Every row gives one result row. Documents come in order of doc_id, null last.
+    """
+    blocks = text_blocks(docs, beside=beside)
+    schema = StructType().add("doc_id", LongType())
+    for field in docs.select(*beside).schema:
+        schema = schema.add(field)
+    schema = schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
     shards = shard_count(blocks)
     known = with_answers(blocks, answer(ask(blocks, ask_anchors, KINDS, shards), settle, KINDS), "answers")
 
@@ -174,7 +184,7 @@ def cut_texts(docs: DataFrame, finish: Callable[[bytes], bytes]) -> DataFrame:
         lead, _ = spans.distinct()
         given = in_order(row["answers"], spans.anchor[lead], shards, "u1")
         starts, _, first, keys = _first_windows(spans, given)
-        return {"key": keys, "span": np.zeros(len(keys)), "varied": np.zeros(len(keys)), **spans.place(starts[first])}
+        return {"key": keys, "span": np.zeros(len(keys)), "varied": np.zeros(len(keys)), "doc": spans.documents(starts[first])}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,7 +204,7 @@ def cut_texts(docs: DataFrame, finish: Callable[[bytes], bytes]) -> DataFrame:
                 np.add.at(edge, starts[again], 1)
                 np.add.at(edge, starts[again] + WINDOW, -1)
                 gone = np.cumsum(edge[:-1]) > 0
-                made = {"doc_id": spans.ids, "n_bytes": spans.ends - spans.starts, "n_removed": [], "n_spans": [], "kept": []}
+                made = {"n_bytes": spans.ends - spans.starts, "n_removed": [], "n_spans": [], "kept": []}
                 for low, high in zip(spans.starts.tolist(), spans.ends.tolist(), strict=True):
                     off, text = gone[low:high], spans.text[low:high]
                     removed = int(np.count_nonzero(off))
@@ -202,20 +212,21 @@ def cut_texts(docs: DataFrame, finish: Callable[[bytes], bytes]) -> DataFrame:
                     made["n_spans"].append(int(off[0]) + int(np.count_nonzero(off[1:] > off[:-1])) if removed else 0)
                     left = (text[~off] if removed else text).tobytes()
                     made["kept"].append(finish(left))
-                yield pa.RecordBatch.from_pydict(made | {"kept": pa.array(made["kept"], pa.binary())})
+                columns = dict(zip(spans.rows.column_names, spans.rows.combine_chunks().to_batches()[0].columns, strict=True))
+                yield pa.RecordBatch.from_pydict(columns | made | {"kept": pa.array(made["kept"], pa.binary())})
 
     windows = answer(ask(known, ask_windows, KINDS, shards), settle, KINDS)
-    return with_answers(known, windows, "more").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return with_answers(known, windows, "more").mapInArrow(cut, schema)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Documents without their repeated passages, with all their columns.
 
     A character of which only some bytes are repeated goes too. ``n_chars``,
-    if there is one, is counted anew. doc_id must be unique.
+    if there is one, is counted anew. doc_id can be null or repeated.
     """
-    kept = cut_texts(docs, whole_characters).select("doc_id", F.col("kept").cast("string").alias("text"))
-    found = docs.drop("text").join(kept, "doc_id")
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
+    found = cut_texts(docs, whole_characters, (others,)).select("row.*", F.col("kept").cast("string").alias("text"))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return found.select(docs.columns)

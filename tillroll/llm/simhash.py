@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillroll.llm.graphs import components
-from tillroll.llm.texts import documents, map_texts
+from tillroll.llm.texts import documents, map_texts, numbered
 from tillroll.session import stored
 
 
@@ -86,9 +86,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns."""
-    kept = near_duplicates(docs, shingle).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of each group, with all its columns.
+
+    Exactly one row of each group stays, also where ids are null, which come
+    last, or repeated.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle)
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", F.xxhash64("doc.text"), "row").alias("place")
+    placed = rows.select("row", order).join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
+    kept = placed.groupBy("component_id").agg(F.min("place").alias("least")).select("least.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
