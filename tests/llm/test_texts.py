@@ -6,15 +6,18 @@ import re
 from collections import Counter
 from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tillroll.llm.blocks import pack_rows, squeeze
 from tillroll.llm.decontamination import Pattern, find_leaks, without_leaks
 from tillroll.llm.language_model import STEPS, score_texts
 from tillroll.llm.licenses import rules, scan_licenses
 from tillroll.llm.mixing import mixed_texts
-from tillroll.llm.repeats import cut_texts, digest, without_repeats
+from tillroll.llm.repeats import KINDS, Spans, ask_anchors, cut_texts, digest, without_repeats
 from tillroll.llm.simhash import near_duplicates, without_near_duplicates
 
 
@@ -89,6 +92,13 @@ def test_repeats_do_not_depend_on_blocks(docs_of, prose):
         assert got == left_bytes(texts)
 
 
+def test_passages_are_compared_by_whole_hashes(prose):
+    text = np.frombuffer(prose(80).encode(), dtype=np.uint8)
+    row = {"rows": pack_rows(pa.table({"doc_id": [0]})), "ends": squeeze(np.array([len(text)])), "text": squeeze(text)}
+    spans = Spans(row)
+    assert (ask_anchors(row)["span"].astype(KINDS["span"]) == spans.content[spans.distinct()[0]]).all()
+
+
 def test_language_model(docs_of, prose, odd):
     texts = odd + [prose(50, s) for s in range(20)]
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", lower(t)) + [None] for t in texts]

@@ -23,7 +23,7 @@ from tillroll.llm.blocks import LAST, Arrays, answer, ask, expand, in_order, sha
 from tillroll.llm.texts import documents
 
 WINDOW, ANCHOR = 100, 32
-KINDS = {"key": "<u8", "span": "<u4", "varied": "u1", "doc": "<i8"}
+KINDS = {"key": "<u8", "span": "<u8", "varied": "u1", "doc": "<i8"}
 ALONE, REPEATED, UNSURE = 0, 1, 2
 _random = np.random.default_rng(42)
 _BYTES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -127,7 +127,7 @@ def ask_anchors(row: dict) -> Arrays:
     """Asks about each anchor's first span, and says whether later ones differ from it."""
     spans = Spans(row)
     lead, _, _, varied = spans.compared()
-    return {"key": spans.anchor[lead], "span": spans.content[lead] >> np.uint64(32), "varied": varied, "doc": spans.documents(spans.first[lead])}
+    return {"key": spans.anchor[lead], "span": spans.content[lead], "varied": varied, "doc": spans.documents(spans.first[lead])}
 
 
 def _first_windows(spans: Spans, given: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
