@@ -42,27 +42,36 @@ def shared_cuts(a: np.ndarray, b: np.ndarray, first: np.ndarray, last: np.ndarra
     """
     found = [last]
     low, high = first, last
+    # Places in b of the tokens with which each stretch begins and ends.
+    b_high = np.searchsorted(b, a[last])
+    b_low = np.append(-1, b_high[:-1]) + 1
     while len(low):
         # Stretches of one token on either side can't be cut.
-        inner = (high > low) & (np.searchsorted(b, a[high]) > np.searchsorted(b, a[low]))
-        low, high = low[inner], high[inner]
-        cut, middle = np.full(len(low), -1), (low + high - 1) // 2
-        open_, near, far = np.arange(len(low)), 0, 1
-        while len(open_):
+        inner = (high > low) & (b_high > b_low)
+        low, high, b_low, b_high = low[inner], high[inner], b_low[inner], b_high[inner]
+        cut = (low + high - 1) // 2
+        b_cut = np.searchsorted(b, a[cut])
+        missed = np.flatnonzero(b[b_cut] != a[cut])
+        near, far = 1, 2
+        while len(missed):
             # Ends from ``near`` to before ``far`` places off the middle, the nearest first.
-            steps = np.repeat(np.arange(near, far), 2) * np.tile([1, -1], far - near)
-            at = middle[open_, None] + steps
-            inside = (at >= low[open_, None]) & (at < high[open_, None])
-            ends = a[np.where(inside, at, high[open_, None])]
-            shared = inside & (b[np.searchsorted(b, ends)] == ends)
-            hit = shared.any(axis=1)
-            cut[open_[hit]] = at[hit, shared[hit].argmax(axis=1)]
-            open_ = open_[~hit & inside.any(axis=1)]
+            middle, at_least, below = (x[missed, None] for x in ((low + high - 1) // 2, low, high))
+            at = middle + np.repeat(np.arange(near, far), 2) * np.tile([1, -1], far - near)
+            inside = (at >= at_least) & (at < below)
+            at = np.where(inside, at, middle)
+            places = np.searchsorted(b, a[at])
+            shared = b[places] == a[at]
+            hit, nearest = shared.any(axis=1), shared.argmax(axis=1)
+            rows = np.arange(len(missed))
+            cut[missed], b_cut[missed] = np.where(hit, at[rows, nearest], -1), places[rows, nearest]
+            missed = missed[~hit & inside.any(axis=1)]
             near, far = far, 2 * far
         split = cut >= 0
-        low, high, cut = low[split], high[split], cut[split]
+        low, high, b_low, b_high, cut, b_cut = (x[split] for x in (low, high, b_low, b_high, cut, b_cut))
         found.append(cut)
-        low, high = np.concatenate([low, cut + 1]), np.concatenate([cut, high])
+        # Both halves of each stretch, in order.
+        low, high = np.stack([low, cut + 1], axis=1).ravel(), np.stack([cut, high], axis=1).ravel()
+        b_low, b_high = np.stack([b_low, b_cut + 1], axis=1).ravel(), np.stack([b_cut, b_high], axis=1).ravel()
     return np.sort(np.concatenate(found))
 
 
