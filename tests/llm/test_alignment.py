@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tillroll.llm.alignment import BYTE_LEVEL, PIECES, Tokenizers, align_documents, alignment_statistics, document_alignments, shared_cuts
 
@@ -53,6 +54,16 @@ def expected(texts, tokenizers):
 MORE = ["naïve café 東京都 🎉🎉", "<|endoftext|> <s> </s>", "a▁b", "x y  z\t\n ", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaab", "\u0000 0x00", "ﬁne"]
 
 
+def test_ids_are_those_of_the_file(files, tokenizers, prose, odd):
+    own = Tokenizer.from_file(files[0])
+    own.encode_special_tokens = True
+    letters = "".join(f" a{chr(c)}b {chr(c)}1{chr(c)}. {chr(c)}" for c in range(0x3000) if c)
+    for text in [*filter(None, odd), *MORE, prose(100, 5), letters, "x" * 100_000]:
+        ids = own.encode(" " + text, add_special_tokens=False).ids
+        assert tokenizers.a.encode_ordinary(" " + text) == ids
+        assert b"".join(tokenizers.a_bytes[i] for i in ids) == b" " + text.encode()
+
+
 def test_cuts_are_all_shared_ends():
     random = np.random.default_rng(1)
     for size in (1, 2, 9, 200, 3000):

@@ -13,6 +13,7 @@ the corpus link two ids tells how well one stands for the other.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,13 +26,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from tillroll.llm.blocks import expand, pack_rows, squeeze, unpack_rows
 from tillroll.llm.texts import documents
 from tillroll.session import stored
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
+#: How byte-level tokenizers split a text before they merge bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def shared_cuts(a: np.ndarray, b: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -83,16 +86,26 @@ def _byte_letters() -> dict[str, int]:
 
 
 class Tokenizers:
-    """A byte-level tokenizer (A) and one of pieces (B), with the bytes of each of their tokens."""
+    """A byte-level tokenizer (A) and one of pieces (B), with the bytes of each of their tokens.
+
+    A's file must number its merges in their order, so that a token's id is
+    also its rank. Special tokens count as ordinary text.
+    """
 
     def __init__(self, byte_level: str, pieces: str) -> None:
-        self.a = Tokenizer.from_file(byte_level)
-        self.a.encode_special_tokens = True
+        with open(byte_level, encoding="utf-8") as file:
+            described = json.load(file)
+        ids, merges = described["model"]["vocab"], described["model"]["merges"]
+        merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+        if merged != sorted(merged):
+            raise ValueError(f"the merges of {byte_level} are not in the order of their ids")
+        special, letters = {t["content"] for t in described["added_tokens"]}, _byte_letters()
+        ranks = {bytes(letters[c] for c in token): i for token, i in ids.items() if token not in special}
+        self.a = Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.a_bytes[i] = token
         self.b = SentencePieceProcessor(model_file=pieces)
-        letters = _byte_letters()
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab().items():
-            self.a_bytes[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
         size = self.b.get_piece_size()
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
@@ -105,7 +118,7 @@ class Tokenizers:
         plain = text.decode("utf-8", "replace")
         if not plain:
             return [], []
-        a, b = self.a.encode(" " + plain, add_special_tokens=False).ids, self.b.encode(plain)
+        a, b = self.a.encode_ordinary(" " + plain), self.b.encode(plain)
         want = b" " + text
         if b"".join([self.a_bytes[i] for i in a]) != want or b"".join([self.b_bytes[i] for i in b]) != want:
             return [], []
