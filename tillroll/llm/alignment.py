@@ -222,7 +222,7 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str, size: int = 1
     return _texts(docs).mapInArrow(run, "doc_id long, " + ", ".join(f"{n} array<int>" for n in names))
 
 
-def linked_blocks(docs: DataFrame, byte_level: str, pieces: str, size: int = 8_000_000) -> DataFrame:
+def linked_blocks(docs: DataFrame, byte_level: str, pieces: str, size: int = 2_000_000) -> DataFrame:
     """Aligns the texts in blocks of about ``size`` bytes and stores what is linked in each.
 
     ``rows`` has each text's doc_id, numbers of tokens, groups and links, and
