@@ -51,11 +51,13 @@ def _c(c: Column | str) -> Column:
 def _document(text: Column, schema: T.StructType) -> Column:
     """One JSON document as a struct; null when the text is not valid JSON or holds anything more.
 
-    The parser stops at the end of a document, so the text is read as the only
-    element of an array: whatever follows then breaks the array or adds to it.
+    The parser stops at the end of a document, so the text is read as the first
+    element of an array that a mark closes. Whatever follows the document then
+    breaks the array, adds to it or keeps the mark out.
     """
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"mode": "PERMISSIVE"})
-    return F.when(F.size(found) == 1, found[0])
+    marked = T.StructType([*schema.fields, T.StructField("_mark", T.BooleanType())])
+    found = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_mark":true}]')), T.ArrayType(marked), {"mode": "PERMISSIVE"})
+    return F.when((F.size(found) == 2) & found[1]["_mark"], found[0])
 
 
 def extract_event_payload(c: Column | str = "CloudTrailEvent") -> Column:

@@ -22,9 +22,12 @@ from tillroll.schemas import CSV_COLUMNS, RETAIL_CSV_SCHEMA
 
 # Options for reading and writing CSV text faithfully: doubled quotes and line
 # breaks inside quoted fields, and leading or trailing spaces kept as data.
-# Reading line breaks means that one task reads a whole file.
+# Reading line breaks means that one task reads a whole file. A quoted empty
+# text stays empty and only a missing one is null: the null marker is a control
+# character that landed text does not consist of.
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\x01",
     "multiLine": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -46,22 +49,34 @@ def _keyed_schema(schema: T.StructType, keyed: bool) -> T.StructType:
     return schema
 
 
+def decoded(text: Column) -> Column:
+    """Percent-encoded text as plain text; a plus stands for itself."""
+    return F.url_decode(F.regexp_replace(text, r"\+", "%2B"))
+
+
 def decoded_file_path() -> Column:
     """The scanned file's path as plain text (Spark gives it percent-encoded)."""
-    return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+    return decoded(F.col("_metadata.file_path"))
+
+
+def path_below(path: Column, root: str) -> Column:
+    """The part of a plain path below the folder ``root``; null for other paths."""
+    plain = F.regexp_replace(path, r"^file:(/+)", "/")
+    folder = F.regexp_replace(F.lit(root.rstrip("/") + "/"), r"^file:(/+)", "/")
+    return F.when(F.startswith(plain, folder), F.substring(plain, F.length(folder) + 1, 1 << 30))
+
+
+def landed_key(path: Column | str, root: str) -> Column:
+    """The key of a file whose percent-encoded path is given, in a folder laid out by key or not."""
+    plain = decoded(F.col(path) if isinstance(path, str) else path)
+    key = F.regexp_extract(plain, r"/file_key=([^/]*)/[^/]*$", 1)
+    return F.when(key != "", decoded(key)).otherwise(path_below(plain, root))
 
 
 def with_file_key(df: DataFrame, root: str, path_col: str = "_path") -> DataFrame:
     """Adds ``file_key``: the key partition value if the folder is laid out by
     key, else the file's path below ``root``."""
-    if "file_key" in df.columns:
-        return df
-    prefix = F.lit(root.rstrip("/") + "/")
-    plain = F.regexp_replace(F.col(path_col), r"^file:(/+)", "/")
-    root_plain = F.regexp_replace(prefix, r"^file:(/+)", "/")
-    return df.withColumn(
-        "file_key", F.when(F.startswith(plain, root_plain), F.substring(plain, F.length(root_plain) + 1, 1 << 30))
-    )
+    return df if "file_key" in df.columns else df.withColumn("file_key", path_below(F.col(path_col), root))
 
 
 def scan_csv_file(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -92,12 +107,10 @@ def scan_csv_folder(
 def scan_paths(spark: SparkSession, paths: Sequence[str], schema: T.StructType = RETAIL_CSV_SCHEMA) -> DataFrame:
     """Reads a list of CSV files and no others, without the catalog.
 
-    Characters that are wildcards elsewhere stand for themselves.  Unlike in
-    the other readers, a quoted empty text stays empty and only a missing one
-    is null.
+    Characters that are wildcards elsewhere stand for themselves.
     """
     literal = [re.sub(r"([\\{}\[\]*?])", r"\\\1", p) for p in paths]
-    reader = spark.read.options(**CSV_READ_OPTIONS).options(enforceSchema="false", nullValue="\x00")
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", "false")
     return reader.schema(schema).csv(literal)
 
 
