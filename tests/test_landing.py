@@ -50,8 +50,8 @@ def test_invoice_times_of_another_layout_are_null(spark):
 def test_text_after_a_json_document_makes_it_invalid(spark):
     # Made-up audit records for the test.
     good = '{"requestParameters": {"eventPayload": {"eventId": "e1"}}}'
-    df = spark.createDataFrame([(good,), (good + " x",), (good + good,), (good[:-1],), ("",), (None,)], "t string")
-    assert [r.id for r in df.select(extract_event_payload("t")["eventId"].alias("id")).collect()] == ["e1"] + [None] * 5
+    df = spark.createDataFrame([(good,), (good + " x",), (good + good,), (good + "]",), (good + "] x",), (good + "],[1",), (good + "," + good,), (good[:-1],), ("",), (None,)], "t string")
+    assert [r.id for r in df.select(extract_event_payload("t")["eventId"].alias("id")).collect()] == ["e1"] + [None] * 9
 
 
 def test_each_run_is_traced_to_its_own_file(spark, tmp_path):
