@@ -7,13 +7,14 @@ workflow run to the file that started it as runs and audit records stream in.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
-from tillroll.functions.dates import lookback_start
 from tillroll.functions.events import run_event_ids
 from tillroll.operators import events
 from tillroll.streaming import publish
@@ -21,7 +22,10 @@ from tillroll.streaming.arrivals import start
 
 ARRIVALS_SCHEMA = "bucket_name string, object_key string, first_seen timestamp_ntz, deliveries bigint"
 ARRIVAL_KEYS = ["bucket_name", "object_key"]
-RESOLVED_SCHEMA = "run_id string, bucket_name string, object_key string"
+TRACED_SCHEMA = "run_id string, event_id string, at bigint, bucket_name string, object_key string"
+TRACED_KEYS = ["run_id", "event_id"]
+#: The state store that timers and several states per key need.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_LATENESS = "1 hour"
 
 
@@ -70,6 +74,48 @@ def read_file_arrivals(spark: SparkSession, out: str) -> DataFrame:
     return publish.KeyedTable(spark, out, ARRIVAL_KEYS, ARRIVALS_SCHEMA).read()
 
 
+class TriggerTracer(StatefulProcessor):
+    """Keeps the runs and records that carry one notification id, and gives each run's best record whenever it changes.
+
+    Times are whole microseconds. A record counts for the runs that start
+    within ``lookback`` after it. State goes once no run or record can still
+    arrive that would need it.
+    """
+
+    def __init__(self, lookback: int) -> None:
+        self.lookback = lookback
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.records = handle.getMapState("records", "at bigint, bucket_name string, object_key string", "seen boolean")
+        self.runs = handle.getMapState("runs", "run_id string", "started bigint, at bigint, bucket_name string, object_key string")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        records, runs = {tuple(r) for r in self.records.keys()}, {k[0]: tuple(v) for k, v in self.runs.iterator()}
+        before = dict(runs)
+        for r in rows:
+            if r.run_id is not None:
+                runs.setdefault(r.run_id, (r.at, None, None, None))
+            elif (record := (r.at, r.bucket_name, r.object_key)) not in records:
+                records.add(record)
+                self.records.updateValue(record, (True,))
+        for run_id, (started, *_) in runs.items():
+            inside = [r for r in records if started - self.lookback <= r[0] <= started]
+            best = max(inside, key=lambda r: (r[0], r[1] or "", r[2] or ""), default=(None, None, None))
+            if before.get(run_id) != (started, *best):
+                self.runs.updateValue((run_id,), (started, *best))
+                yield Row(run_id=run_id, event_id=key[0], at=best[0], bucket_name=best[1], object_key=best[2])
+        latest = max([r[0] + self.lookback for r in records] + [r[0] for r in runs.values()])
+        for timer in self.handle.listTimers():
+            self.handle.deleteTimer(timer)
+        self.handle.registerTimer(latest // 1000 + 1)
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+        self.records.clear()
+        self.runs.clear()
+        return iter(())
+
+
 def stream_resolve_trigger_objects(
     spark: SparkSession,
     runs: DataFrame,
@@ -82,46 +128,50 @@ def stream_resolve_trigger_objects(
 ) -> StreamingQuery:
     """Resolves each streamed run to the file of its latest matching notification.
 
-    Runs are joined to parsed notification records by notification id, with
-    the record's time in [started_at - minutes, started_at]; records and runs
-    may arrive up to ``lateness`` behind the newest event time seen, and the
-    watermarks on both sides let Spark drop join state once no later match
-    is possible.  A run is emitted once, when the watermark passes its start:
-    then no record inside its window can still arrive.  Its file is the
-    match with the latest time, then the greatest bucket, then key; a run
-    with no match is emitted with nulls.  Repeated run rows and re-logged
-    records do not add rows.  Results go to a Parquet folder through Spark's
-    file sink, which commits each batch exactly once.
-
-    Rows that arrive later than ``lateness`` are dropped, and runs that needed
-    them stay without a file. :func:`late_rows_dropped` counts them; if there
-    are any, :func:`tillroll.operators.events.resolve_trigger_objects` over the
-    whole tables gives the right files.
+    A run matches the records with one of its notification ids that were
+    logged in [started_at - minutes, started_at]; the latest wins, then the
+    greatest bucket, then key.  Runs and records meet by notification id in
+    Spark's state, whichever comes first.  A run is listed as soon as it is
+    seen, with nulls while nothing matches, and its file is set right in the
+    batch that brings a better record, so the table always equals what the
+    rows streamed so far give.  Repeated rows change nothing.
+
+    Rows may arrive up to ``lateness`` behind the newest event time; timers
+    drop the state of an id once nothing that needs it can still arrive.  Rows
+    that arrive later are dropped, and runs that needed them keep the file
+    they have. :func:`late_rows_dropped` counts them; if there are any,
+    :func:`tillroll.operators.events.resolve_trigger_objects` over the whole
+    tables gives the right files.
     """
     # Watermarks need instants; times without a zone are read in the session's zone.
-    timed_runs = runs.withColumn("started_at", F.col("started_at").cast("timestamp")).withWatermark(
-        "started_at", lateness
+    started = runs.filter(F.col("run_id").isNotNull()).withColumn("time", F.col("started_at").cast("timestamp"))
+    ids = started.withWatermark("time", lateness).select("time", "run_id", F.explode_outer(run_event_ids("event_ids")).alias("event_id"))
+    # A run without ids has a state of its own.
+    ids = ids.withColumns({"event_id": F.coalesce("event_id", F.concat(F.lit("run "), "run_id")), "bucket_name": F.lit(None).cast("string"), "object_key": F.lit(None).cast("string")})
+    logged = audit.withColumn("time", F.col("timestamp").cast("timestamp")).withWatermark("time", lateness)
+    records = events.trigger_candidates(logged.withColumn("timestamp", F.col("time"))).filter("event_id IS NOT NULL")
+    records = records.select(F.col("timestamp").alias("time"), F.lit(None).cast("string").alias("run_id"), "event_id", "bucket_name", "object_key")
+    traced = (
+        ids.unionByName(records)
+        .withColumn("at", F.unix_micros("time"))
+        .groupBy("event_id")
+        .transformWithState(TriggerTracer(minutes * 60_000_000), TRACED_SCHEMA, "update", "eventTime")
     )
-    timed_audit = audit.withColumn("timestamp", F.col("timestamp").cast("timestamp")).withWatermark(
-        "timestamp", lateness
-    )
-    ids = (
-        timed_runs.filter(F.col("run_id").isNotNull())
-        .dropDuplicates(["run_id", "started_at"])
-        .select("run_id", "started_at", F.explode_outer(run_event_ids("event_ids")).alias("event_id"))
-        .alias("r")
-    )
-    records = events.trigger_candidates(timed_audit).alias("e")
-    window = F.col("e.timestamp").between(lookback_start(F.col("r.started_at"), minutes), F.col("r.started_at"))
-    matched = ids.join(records, (F.col("r.event_id") == F.col("e.event_id")) & window, "left_outer")
-    best = F.max(F.struct(F.col("e.timestamp"), F.col("e.bucket_name"), F.col("e.object_key"))).alias("best")
-    resolved = (
-        matched.groupBy(F.col("r.run_id").alias("run_id"), F.col("r.started_at").alias("started_at"))
-        .agg(best)
-        .select("run_id", "best.bucket_name", "best.object_key")
-    )
-    writer = resolved.writeStream.outputMode("append").format("parquet").option("path", out)
-    return start(writer, checkpoint, once)
+    current = publish.KeyedTable(spark, out, TRACED_KEYS, TRACED_SCHEMA)
+    with state_store(spark, ROCKSDB):
+        return start(traced.writeStream.outputMode("update").foreachBatch(current.merge), checkpoint, once)
+
+
+@contextmanager
+def state_store(spark: SparkSession, provider: str) -> Iterator[None]:
+    """Queries started inside keep their state with the given provider; others are not affected."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, provider)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def late_rows_dropped(query: StreamingQuery) -> int:
@@ -136,4 +186,6 @@ def late_rows_dropped(query: StreamingQuery) -> int:
 
 def read_resolved_runs(spark: SparkSession, out: str) -> DataFrame:
     """Runs resolved so far by :func:`stream_resolve_trigger_objects`, one row per run."""
-    return spark.read.schema(RESOLVED_SCHEMA).parquet(out)
+    traced = publish.KeyedTable(spark, out, TRACED_KEYS, TRACED_SCHEMA).read()
+    best = F.max(F.when(F.col("at").isNotNull(), F.struct("at", "bucket_name", "object_key"))).alias("best")
+    return traced.groupBy("run_id").agg(best).select("run_id", "best.bucket_name", "best.object_key")
