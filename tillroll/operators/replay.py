@@ -70,6 +70,30 @@ def invoice_steps(lines: DataFrame, first_steps: DataFrame, country: str | None)
     )
 
 
+def latest_of_spans(steps: DataFrame, spans: DataFrame) -> DataFrame:
+    """The latest day that holds at each step: CustomerID, rank, bounded_day.
+
+    ``spans`` has days that hold from a customer's step number ``rank`` to
+    before ``rank_until``.  Rather than matching a span to every step in it,
+    both are cut into blocks of 1, 2, 4, ... steps: a span consists of at most
+    two blocks of each size, and a step lies in one.  So the work grows with
+    the logarithm of a span's length.
+    """
+    # Blocks of 2^k steps inside the span run from number ``low`` to before ``high``. Larger
+    # blocks hold all of them but for an odd one at either end.
+    blocks = """flatten(transform(sequence(0, 31), k -> transform(
+        array(named_struct('low', shiftright(rank + shiftleft(1L, k) - 1, k), 'high', shiftright(rank_until, k))),
+        b -> array(IF(b.low < b.high AND b.low % 2 = 1, named_struct('size', k, 'block', b.low), NULL),
+                   IF(b.low < b.high AND b.high % 2 = 1, named_struct('size', k, 'block', b.high - 1), NULL)))))"""
+    held = spans.withColumns({"rank": F.col("rank").cast("long"), "rank_until": F.col("rank_until").cast("long")})
+    held = held.select("CustomerID", "day", F.explode(F.array_compact(F.flatten(F.expr(blocks)))).alias("b"))
+    held = held.groupBy("CustomerID", "b.size", "b.block").agg(F.max("day").alias("day"))
+    largest = held.groupBy("CustomerID").agg(F.max("size").alias("largest"))
+    inside = steps.join(largest, "CustomerID").select("CustomerID", "rank", F.explode(F.sequence(F.lit(0), "largest")).alias("size"))
+    inside = inside.withColumn("block", F.expr("shiftright(CAST(rank AS BIGINT), size)"))
+    return inside.join(held, ["CustomerID", "size", "block"]).groupBy("CustomerID", "rank").agg(F.max("day").alias("bounded_day"))
+
+
 def rfm_history(
     lines: DataFrame,
     replayed: DataFrame,
@@ -123,14 +147,8 @@ def rfm_history(
     # both are steps of the customer, so their ranks give the covered steps exactly.
     rank_of = ranked.select("CustomerID", "step", "rank")
     rank_until = rank_of.withColumnsRenamed({"step": "until", "rank": "rank_until"})
-    bounded_days = (
-        spans.filter(F.col("until").isNotNull())
-        .join(rank_of, ["CustomerID", "step"])
-        .join(rank_until, ["CustomerID", "until"])
-        .select("CustomerID", "day", F.explode(F.sequence("rank", F.col("rank_until") - 1)).alias("rank"))
-        .groupBy("CustomerID", "rank")
-        .agg(F.max("day").alias("bounded_day"))
-    )
+    bounded = spans.filter(F.col("until").isNotNull()).join(rank_of, ["CustomerID", "step"]).join(rank_until, ["CustomerID", "until"])
+    bounded_days = latest_of_spans(rank_of, bounded.select("CustomerID", "day", "rank", "rank_until"))
 
     running = by_customer.rowsBetween(Window.unboundedPreceding, 0)
     versions = (
