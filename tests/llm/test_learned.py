@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tillroll.llm import chat
-from tillroll.llm.mixing import mix_sources, mixed_texts
+from tillroll.llm.mixing import apportion, mix_sources, mixed_texts
 from tillroll.llm.quality import quality_of
 from tillroll.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
 from tillroll.llm.vectors import nearest
@@ -120,6 +120,26 @@ def test_mix(docs_of, prose):
     assert mix_sources(docs_of(["a"]).limit(0)).collect() == []
 
 
+def test_short_texts_reach_their_targets(docs_of, prose):
+    texts = ["title"] * 1500 + ["two words"] * 2000 + [prose(500, i) for i in range(20)]
+    rows = mix_sources(docs_of(texts, ["a"] * 1500 + ["b"] * 2000 + ["c"] * 20)).collect()
+    assert all(r.taken <= 2 * r.size for r in rows)
+    for source in "abc":
+        own = [r for r in rows if r.source == source]
+        assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=0.02)
+
+
+def test_seats_go_to_the_highest_quotients(spark):
+    random = np.random.default_rng(6)
+    parties = [(g, k, int(w), int(s)) for g, s in enumerate(random.integers(0, 80, 30)) for k, w in enumerate(random.integers(0, 9, random.integers(1, 12)) * 10)]
+    won = apportion(spark.createDataFrame(parties, "hall int, party int, votes long, places long"), ["hall"], ["party"], "votes", "places")
+    got = {(r.hall, r.party): r.won for r in won.collect()}
+    for g in {p[0] for p in parties}:
+        own, seats = [p for p in parties if p[0] == g], next(p[3] for p in parties if p[0] == g)
+        quotients = sorted((-w / (2 * n + 1), k) for _, k, w, _ in own if w for n in range(seats))[:seats]
+        assert {k: got[g, k] for _, k, _, _ in own} == {k: sum(q[1] == k for q in quotients) for _, k, _, _ in own}
+
+
 def test_mixed_texts_are_the_words_taken(docs_of, prose):
     texts = [None, " \n", *(" " + prose(40 + 9 * i, i) for i in range(30))]
     docs = docs_of(texts, ["a", "b", "c"] * 10 + [None] * 2)

@@ -103,15 +103,20 @@ def mix_sources(
     quota = apportion(cells, ["source"], ["shard"], "cell_size", "seats")
     cells = cells.alias("c").join(quota.alias("q"), F.expr("c.source <=> q.source AND c.shard = q.shard"))
     cells = cells.select("c.source", "c.shard", "cell_size", "source_size", "target", "won")
+    # A shard of few words can't use whole blocks. The source's other shards, in turn, take what it leaves.
+    own = Window.partitionBy("source")
+    cells = cells.withColumn("room", F.floor(F.col("cell_size") * most)).withColumn("words", F.least(F.col("won") * block, "room"))
+    cells = cells.withColumns({"room": F.col("room") - F.col("words"), "left": F.round("target").cast("long") - F.sum("words").over(own)})
+    earlier = F.coalesce(F.sum("room").over(own.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    cells = cells.withColumn("words", F.col("words") + F.greatest(F.lit(0), F.least("room", F.col("left") - earlier)))
 
     band = Window.partitionBy("source", "shard").orderBy("at", "doc_id", "print").rowsBetween(Window.unboundedPreceding, 0)
     placed = sized.withColumn("end", F.sum("size").over(band)).withColumn("start", F.col("end") - F.col("size"))
     x = placed.alias("d").join(cells.alias("c"), F.expr("d.source <=> c.source AND d.shard = c.shard"))
-    x = x.select("doc_id", "d.source", *beside, "size", "source_size", "target", "start", "end", "cell_size", "won", "d.shard")
+    x = x.select("doc_id", "d.source", *beside, "size", "source_size", "target", "start", "end", "cell_size", "words", "d.shard")
     length = F.greatest(F.col("cell_size"), F.lit(1))
-    words = F.least(F.col("won") * block, F.floor(F.col("cell_size") * most))
     first = F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), F.ceil(length / block)) * block
-    x = x.withColumns({"copies": F.floor(words / length), "from": first, "to": first + words % length})
+    x = x.withColumns({"copies": F.floor(F.col("words") / length), "from": first, "to": first + F.col("words") % length})
     parts = F.array(_within(F.col("from"), F.least("to", length)), _within(F.lit(0), F.col("to") - length))
     x = x.withColumn("ranges", F.filter(parts, lambda r: r["end"] > r["first"]))
     ranged = F.aggregate("ranges", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["first"])
