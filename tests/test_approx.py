@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tillroll.operators import rfm
+from tillroll.operators.reports import maybe_repeated
 from tillroll.plans import batch
 from tillroll.sources import tables
 
@@ -66,3 +67,14 @@ def test_quintile_scores_brute_force(spark, data_dir):
     for c, row in scores.items():
         assert (row["r_score"], row["f_score"], row["m_score"]) == (r_s[c], f_s[c], m_s[c])
         assert row["rfm_code"] == f"{r_s[c]}{f_s[c]}{m_s[c]}"
+
+
+def test_repeated_rows_always_pass_the_filter(spark):
+    # Made-up rows for the test: pairs with nulls, NaN and both zeros, and many unique ones.
+    nan = float("nan")
+    rows = [(None, "a", nan)] * 2 + [("a", None, nan)] * 2 + [("z", "z", 0.0), ("z", "z", -0.0)] + [(str(i), None, float(i)) for i in range(1, 3000)]
+    table = spark.createDataFrame(rows, "a string, b string, c double").repartition(5)
+    left = [tuple(r) for r in maybe_repeated(table, ["a", "b", "c"]).collect()]
+    assert sum(r[0] is None for r in left) == 2 and sum(r[0] == "a" for r in left) == 2 and sum(r[0] == "z" for r in left) == 2
+    assert len(left) < 20
+    assert 6 <= maybe_repeated(table, ["a", "b", "c"], words=1).count() <= len(rows)

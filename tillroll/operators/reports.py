@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +33,33 @@ def line_quality_report(lines: DataFrame, country: str = DEFAULT_COUNTRY) -> Dat
     )
 
 
+def maybe_repeated(rows: DataFrame, columns: Sequence[str], words: int = 1 << 20) -> DataFrame:
+    """The rows whose values in ``columns`` occur more than once, and a few others.
+
+    Only hashes of the values are counted across the cluster.  Those that
+    repeat set a bit each in a filter of ``words`` numbers of 64 bits, which
+    is small enough to send to every task whatever the table's size, and rows
+    whose bit isn't set are dropped where they are read.  The more values
+    repeat, the more other rows pass; repeated ones always do.
+    """
+    value = F.xxhash64(*columns)
+    word, bit = F.pmod(F.col("_hash"), F.lit(words)), F.expr("shiftleft(1L, CAST(shiftrightunsigned(_hash, 58) AS INT))")
+    repeated = rows.select(value.alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    marks = F.broadcast(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.withColumn("_hash", value).join(marks, marked, "left_semi").drop("_hash")
+
+
 def duplicate_lines_report(lines: DataFrame) -> DataFrame:
     """Line contents that occur more than once, with their copies and the files holding them.
 
-    Counted in two steps (per content and file, then per content) so the
-    distinct file count needs no separate distinct aggregation.
+    Most lines are unique and never leave the task that reads them.  The rest
+    is counted in two steps (per content and file, then per content), so the
+    distinct file count needs no separate distinct aggregation and one line's
+    many copies are counted where they are read.
     """
-    per_file = lines.groupBy(*CONTENT_COLUMNS, "file_key").agg(F.count(F.lit(1)).alias("n"))
+    per_file = maybe_repeated(lines.select(*CONTENT_COLUMNS, "file_key"), CONTENT_COLUMNS)
+    per_file = per_file.groupBy(*CONTENT_COLUMNS, "file_key").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_file.groupBy(*CONTENT_COLUMNS)
         .agg(F.sum("n").alias("copies"), F.count("file_key").alias("files"))
