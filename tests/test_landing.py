@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_invoice_ts
@@ -69,6 +70,23 @@ def test_each_run_is_traced_to_its_own_file(spark, tmp_path):
         assert [tuple(r) for r in spark.read.parquet(f"{out}/_trigger").collect()] == [("w", f"r{i}", "b", f"f{i}")]
 
 
+def test_only_traced_files_are_opened(spark, tmp_path):
+    # Made-up lines of three files, one run and its audit record; the files that no run was traced to are made unreadable.
+    rows = [("1", 2, "12/1/2010 8:26", 3.0, 17850, "United Kingdom", "b", f"csv/{i}.csv") for i in range(3)]
+    lines = spark.createDataFrame(rows, "InvoiceNo string, Quantity long, InvoiceDate string, UnitPrice double, CustomerID long, Country string, file_bucket string, file_key string")
+    stored = files.write_by_file(lines, str(tmp_path / "lines"))
+    for part in (tmp_path / "lines").glob("*/*/*.parquet"):
+        if "1.csv" not in part.parent.name:
+            part.write_bytes(b"not a table")
+            part.with_name(f".{part.name}.crc").unlink()
+    body = '{"requestParameters": {"eventPayload": {"eventId": "e", "eventBody": "{\\"detail\\": {\\"bucket\\": {\\"name\\": \\"b\\"}, \\"object\\": {\\"key\\": \\"csv/1.csv\\"}}}"}}}'
+    at = F.expr("TIMESTAMP_NTZ '2024-01-01 10:00:00'")
+    runs = spark.createDataFrame([("w", "r", "[e]")], "name string, run_id string, event_ids string").withColumn("started_at", at)
+    audit = spark.createDataFrame([("a", "NotifyEvent", body)], "EventId string, EventName string, CloudTrailEvent string").withColumn("timestamp", at)
+    got = jobs.triggered_file_rfm_job(spark, runs, audit, stored, str(tmp_path / "out")).collect()
+    assert [(r.run_id, r.CustomerID, float(r.Monetary)) for r in got] == [("r", 17850, 6.0)]
+
+
 def test_missed_files_are_read_by_their_own_names_and_only_once(spark, tmp_path):
     # Made-up invoice lines for the test; the second file has a quoted empty invoice number and one without.
     line = "{},2,X,2,12/1/2010 8:26,3,17850,United Kingdom\n"
@@ -81,3 +99,24 @@ def test_missed_files_are_read_by_their_own_names_and_only_once(spark, tmp_path)
         assert sorted((r.file_bucket, r.file_key, float(r.Monetary), r.Frequency) for r in got.collect()) == [
             ("b", "b c.csv", 18.0, 2), ("b", "in/ä + [1].csv", 6.0, 1),
         ]
+    covered = jobs.reprocess_missed_files_job(spark, str(tmp_path / "store"), missed.filter("object_key <> 'b c.csv'"), str(tmp_path / "out"))
+    assert [r.file_key for r in covered.collect()] == ["in/ä + [1].csv"]
+
+
+def test_damaged_lines_are_set_aside_as_they_are(spark, tmp_path):
+    # Made-up lines for the test: cut off, with stray commas, and whole ones around them.
+    whole = ['1,2,"A, ""B""",2,12/1/2010 8:26,3,17850,United Kingdom', '2,2,"TWO\n\rLINES",2,12/1/2010 8:26,3,,"\\"', "2,2,X,2,12/1/2010 8:26,3,17850,"]
+    damaged = {"3,2,CUT OFF": 3, ",,": 3, "4,2,STRAY, COMMA,2,12/1/2010 8:26,3,17850,France": 9, '5,"x,\n""y",A,B,C,2,12/1/2010 8:26,3,17850,"\\"': 10, "  6 ": 1}
+    lines = [x for pair in zip(whole * 2, damaged, strict=False) for x in pair] + ["3,2,CUT OFF"]
+    for bucket, key in (("b", "csv/ä + 1.csv"), ("c", "2.csv")):
+        (tmp_path / "store" / bucket / key).parent.mkdir(parents=True)
+        (tmp_path / "store" / bucket / key).write_bytes((HEADER + "".join(f"{x}\n" for x in lines)).encode())
+    got = jobs.quarantine_damaged_lines(spark, str(tmp_path / "store"), str(tmp_path / "out"), str(tmp_path / "bad")).collect()
+    want = [(b, k, n, x) for b, k in (("b", "csv/ä + 1.csv"), ("c", "2.csv")) for x, n in [*damaged.items(), ("3,2,CUT OFF", 3)]]
+    assert sorted(map(tuple, got)) == sorted(want)
+    typed = spark.read.parquet(str(tmp_path / "out")).collect()
+    (tmp_path / "store/c/3.csv").write_text("StockCode,InvoiceNo" + HEADER[len("InvoiceNo,StockCode"):] + whole[2] + "\n")
+    with pytest.raises(Exception, match="header"):
+        jobs.quarantine_damaged_lines(spark, str(tmp_path / "store"), str(tmp_path / "out"), str(tmp_path / "bad"))
+    assert len(typed) == 2 * (len(lines) - len(damaged) - 1)
+    assert {(r.Description, r.Country) for r in typed} == {('A, "B"', "United Kingdom"), ("TWO\n\rLINES", "\\"), ("X", None)}

@@ -37,4 +37,4 @@ moves AS (
   FROM scored
 )
 SELECT as_of, from_code, to_code, count(*) AS customers
-FROM moves GROUP BY as_of, from_code, to_code
+FROM moves WHERE from_code IS DISTINCT FROM to_code GROUP BY as_of, from_code, to_code

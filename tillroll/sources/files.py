@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.schemas import CSV_COLUMNS, RETAIL_CSV_SCHEMA
+from tillroll.schemas import CSV_COLUMNS, FILE_COLUMNS, RETAIL_CSV_SCHEMA
 
 # Options for reading and writing CSV text faithfully: doubled quotes and line
 # breaks inside quoted fields, and leading or trailing spaces kept as data.
@@ -79,6 +79,13 @@ def with_file_key(df: DataFrame, root: str, path_col: str = "_path") -> DataFram
     return df if "file_key" in df.columns else df.withColumn("file_key", path_below(F.col(path_col), root))
 
 
+def with_bucket_and_key(df: DataFrame, store: str) -> DataFrame:
+    """Adds ``file_bucket`` and ``file_key`` of scanned files that lie at ``store/<bucket>/<key>``."""
+    below = path_below(decoded_file_path(), store)
+    df = df.withColumns({"file_bucket": F.substring_index(below, "/", 1), "file_key": below})
+    return df.withColumn("file_key", F.expr("substring(file_key, length(file_bucket) + 2)"))
+
+
 def scan_csv_file(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Reads one CSV file with a header; without a schema the types are inferred."""
     reader = spark.read.options(**CSV_READ_OPTIONS)
@@ -181,6 +188,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "append", partition_by:
     writer.parquet(path)
 
 
+def write_by_file(lines: DataFrame, path: str) -> DataFrame:
+    """Stores lines in one folder per landed file and reads them back; a query for some files opens no others."""
+    lines.hint("rebalance", *FILE_COLUMNS).write.mode("overwrite").partitionBy(*FILE_COLUMNS).parquet(path)
+    return lines.sparkSession.read.schema(lines.schema).parquet(path)
+
+
 def write_csv(
     df: DataFrame, root: str, name: str, single_file: bool = False, partition_by: Sequence[str] = ()
 ) -> str:
