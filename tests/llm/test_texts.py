@@ -132,6 +132,10 @@ def test_leaks(spark, docs_of, prose, odd):
     assert sorted((r.doc_id, r.item_id, r.edits > 0) for r in find_leaks(docs_of(texts), items).collect()) == [(8, 1, False), (8, 5, False), (9, 1, True), (9, 5, True)]
     assert {r.doc_id for r in without_leaks(docs_of(texts), items).collect()} == set(range(len(texts))) - {8, 9}
     assert without_leaks(docs_of(texts), items.limit(0)).count() == len(texts)
+    short = spark.createDataFrame([(1, "a"), (2, "Nana split!")], "item_id int, text string")
+    held = find_leaks(docs_of(["banana split", "a", "one, a two", "la nana\nsplit up", "nana splits"]), short).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits, r.last_word) for r in held if not r.edits) == [(1, 1, 0, 0), (2, 1, 0, 1), (3, 2, 0, 2)]
+    assert {r.doc_id for r in held if r.item_id == 1} == {1, 2}
     for a, b in [("kitten", "the sitting cat"), ("abc", ""), ("aaaa", "baab"), (item[:70], near)]:
         assert Pattern(a, 0, len(a), 9).nearest(b)[0] == edits(a, b)
 

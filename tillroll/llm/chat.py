@@ -140,7 +140,7 @@ def _rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 said.append(ROLES[role - 1])
 
             for turn, role, after in zip(turns, roles, best_path(roles, state, ends), strict=True):
-                text = turn["text"] or ""
+                text = (turn["text"] or "").replace("<|", "<||")
                 cost, empty = STEPS[role][state][after]
                 for x in empty:
                     say(x, "")
@@ -164,7 +164,8 @@ def repair_roles(turns: DataFrame, block: int = 1024) -> DataFrame:
     ``turns`` holds conv_id, turn, role and text. Equal rows count once; rows
     of one turn number follow each other by role and text, and rows without a
     number come last. Unknown and null roles are given one at a low cost; null
-    texts are empty. Turns without a conv_id form one conversation, whose
+    texts are empty. A ``<|`` in a text is written ``<||``, so that no text can
+    end its turn or open another; removing one bar after each ``<`` that bars follow gives it back. Turns without a conv_id form one conversation, whose
     conv_id is null. A conversation gives one row for each ``block`` turn
     numbers that it uses, and its parts joined in order are the whole text;
     nearly all have one. cost is the whole conversation's.

@@ -22,8 +22,12 @@ from tillroll.sources.tables import read_table
 
 
 def normalised(text: bytes) -> str:
-    """The text's plain words with single spaces; one character stands for one byte."""
-    return b" ".join(plain_words(text)).decode("latin-1")
+    """The text's plain words with a space around each; one character stands for one byte.
+
+    The spaces at both ends make an item end where words do.
+    """
+    words = plain_words(text)
+    return b" ".join([b"", *words, b""]).decode("latin-1") if words else ""
 
 
 class Pattern:
@@ -69,7 +73,7 @@ class Panel:
         pieces: dict[str, list[tuple[int, int, list[Pattern]]]] = defaultdict(list)
         self.ids = [i for i, _ in items]
         for number, (_, text) in enumerate(items):
-            count = int(len(text) * errors) + 1
+            count = int(len(text.strip()) * errors) + 1
             cuts = [len(text) * j // count for j in range(count + 1)]
 
             def climb(low: int, high: int, above: list[Pattern]) -> None:
@@ -127,7 +131,7 @@ def _searcher(items: list[tuple], errors: float) -> Callable[[], Callable[[bytes
         def of(text: bytes) -> tuple:
             words = normalised(text)
             hits = panel.find(words)
-            return ([{"item_id": panel.ids[n], "edits": e, "last_word": words.count(" ", 0, end)} for n, (e, end) in sorted(hits.items())],)
+            return ([{"item_id": panel.ids[n], "edits": e, "last_word": words.count(" ", 1, end - 1)} for n, (e, end) in sorted(hits.items())],)
 
         return of
 
@@ -138,7 +142,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, errors: float = 0.1) -> DataFr
     """Test items that documents hold: doc_id, item_id, edits, last_word.
 
     An item counts as held if its words occur in a row with at most ``errors``
-    edits per character, whatever the case, punctuation and line breaks.
+    edits per character, whatever the case, punctuation and line breaks. An
+    end of it inside a longer word is an edit too.
     ``edits`` is the fewest at any place, ``last_word`` the number of the word
     where that place ends. Null texts match nothing, nor do items without
     words. Repeated items are matched each by itself.
