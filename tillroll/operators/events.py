@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import lookback_start, parse_invoice_ts
@@ -18,6 +18,9 @@ from tillroll.functions.events import extract_event_payload, extract_object_loca
 
 NOTIFY_EVENT = "NotifyEvent"
 LOOKBACK_MINUTES = 5
+# A run that takes longer than the alert is delayed; one without an end is taken to end at the timeout.
+ALERT_MINUTES = 3
+TIMEOUT_MINUTES = 180
 
 # The event rule that passes storage notifications on to the workflow.
 RULE_SOURCES = ["aws.s3"]
@@ -282,3 +285,50 @@ def late_files(lines: DataFrame, object_events: DataFrame, days: int = 3) -> Dat
 def late_file_report(lines: DataFrame, object_events: DataFrame, days: int = 3) -> DataFrame:
     """Late files with their arrival, newest invoice time and number of lines."""
     return late_files(lines, object_events, days).select("file_key", "arrival", "newest", "lines")
+
+
+def reconcile_landed_files(
+    lines: DataFrame, object_events: DataFrame, audit: DataFrame, bucket: str, prefix: str = LANDING_PREFIX
+) -> DataFrame:
+    """Files that are missing from the landed lines, the storage notifications or the audit log, but not from all.
+
+    Each source shrinks to one row per file first; then one grouping shows
+    where a file is missing: ``lines`` is 0 or a time is null.
+    """
+    file, none = ["bucket_name", "object_key"], F.lit(None).cast("timestamp_ntz")
+    landed = lines.groupBy(F.col("file_bucket").alias("bucket_name"), F.col("file_key").alias("object_key")).agg(F.count(F.lit(1)).alias("lines"))
+    logged = parse_notify_events(audit).groupBy(*file).agg(F.min("timestamp").alias("first_logged"))
+    notified = landed_files(object_events, [bucket], prefix=prefix)
+    sources = [
+        landed.select(*file, "lines", none.alias("first_seen"), none.alias("first_logged")),
+        notified.select(*file, F.lit(0).cast("long").alias("lines"), "first_seen", none.alias("first_logged")),
+        logged.select(*file, F.lit(0).cast("long").alias("lines"), none.alias("first_seen"), "first_logged"),
+    ]
+    files = sources[0].unionByName(sources[1]).unionByName(sources[2])
+    files = files.filter((F.col("bucket_name") == bucket) & F.col("object_key").startswith(prefix))
+    found = files.groupBy(*file).agg(F.sum("lines").alias("lines"), F.min("first_seen").alias("first_seen"), F.min("first_logged").alias("first_logged"))
+    return found.filter("lines = 0 OR first_seen IS NULL OR first_logged IS NULL")
+
+
+def workflow_run_health(runs: DataFrame, alert: int = ALERT_MINUTES, timeout: int = TIMEOUT_MINUTES) -> DataFrame:
+    """Per workflow and day, how many runs started, succeeded, were delayed, or overlapped an earlier run.
+
+    A run overlaps if any earlier one ends after its start.  The latest end
+    of the earlier days comes from one row per day, so that no task sorts
+    more than one day's runs of a workflow.
+    """
+    end = F.coalesce(F.col("completed_at"), F.col("started_at") + F.make_dt_interval(mins=F.lit(timeout)))
+    each = distinct_runs(runs).select("name", "run_id", "started_at", "status", end.alias("end"), F.to_date("started_at").alias("day"))
+    days = each.groupBy("name", "day").agg(F.max("end").alias("last_end"))
+    earlier_days = Window.partitionBy("name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("name", "day", F.max("last_end").over(earlier_days).alias("before"))
+    same_day = Window.partitionBy("name", "day").orderBy("started_at", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    open_until = F.greatest("before", F.max("end").over(same_day))
+    each = each.join(days, ["name", "day"]).withColumn("overlaps", open_until > F.col("started_at"))
+    late = F.col("end") > F.col("started_at") + F.make_dt_interval(mins=F.lit(alert))
+    return each.groupBy("name", "day").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("status") == "SUCCEEDED").alias("succeeded"),
+        F.count_if(late).alias("delayed"),
+        F.count_if("overlaps").alias("overlapping"),
+    )

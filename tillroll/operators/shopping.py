@@ -94,3 +94,20 @@ def products_bought_together(lines: DataFrame, country: str = DEFAULT_COUNTRY, m
         (F.col("baskets") / a).alias("confidence"),
         (F.col("baskets").cast("double") * total / (a.cast("double") * b)).alias("lift"),
     )
+
+
+def customer_recommendations(lines: DataFrame, country: str = DEFAULT_COUNTRY, min_support: float = 0.01, k: int = 10) -> DataFrame:
+    """For each customer the ``k`` products that best go with what they have bought, without those they have bought.
+
+    A product's score is the greatest confidence of the pairs that lead to it
+    from the customer's products; ties go to the smaller code.  Pairs are
+    those of :func:`products_bought_together`, whose number the support
+    bounds, so each customer meets few of them.
+    """
+    pairs = stored(products_bought_together(lines, country, min_support).select("product", "also_bought", "confidence"))
+    known = clean_lines(lines, country).filter("InvoiceNo IS NOT NULL AND StockCode IS NOT NULL")
+    bought = stored(known.select("CustomerID", F.col("StockCode").alias("product")).distinct())
+    led_to = bought.join(pairs, "product").groupBy("CustomerID", F.col("also_bought").alias("product")).agg(F.max("confidence").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("CustomerID").orderBy(F.desc("score"), "product"))
+    ranked = led_to.join(bought, ["CustomerID", "product"], "left_anti").withColumn("rank", rank)
+    return ranked.filter(F.col("rank") <= k).select("CustomerID", "rank", "product", "score")

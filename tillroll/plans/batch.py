@@ -133,6 +133,10 @@ def products_bought_together(spark: SparkSession, root: str, country: str = COUN
     return shopping.products_bought_together(tables.retail_lines(spark, root), country, min_support)
 
 
+def customer_recommendations(spark: SparkSession, root: str, country: str = COUNTRY, min_support: float = 0.01, k: int = 10) -> DataFrame:
+    return shopping.customer_recommendations(tables.retail_lines(spark, root), country, min_support, k)
+
+
 def late_file_report(spark: SparkSession, root: str, days: int = 3) -> DataFrame:
     return events.late_file_report(tables.retail_lines(spark, root), tables.object_events(spark, root), days)
 
@@ -208,6 +212,16 @@ def files_to_reprocess(spark: SparkSession, root: str, bucket: str = LANDING_BUC
     )
 
 
+def reconcile_landed_files(spark: SparkSession, root: str, bucket: str = LANDING_BUCKET) -> DataFrame:
+    return events.reconcile_landed_files(
+        tables.retail_lines(spark, root), tables.object_events(spark, root), tables.audit_events(spark, root), bucket
+    )
+
+
+def workflow_run_health(spark: SparkSession, root: str) -> DataFrame:
+    return events.workflow_run_health(tables.workflow_runs(spark, root))
+
+
 def triggered_file_rfm(
     spark: SparkSession, root: str, country: str = COUNTRY, as_of: str = REPORT_DAY, minutes: int = events.LOOKBACK_MINUTES
 ) -> DataFrame:
