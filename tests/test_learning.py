@@ -3,6 +3,7 @@ model by its accuracy on customers held out of training."""
 
 import datetime as dt
 import os
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -78,3 +79,14 @@ def test_every_customer_is_scored(spark, folder):
             assert r["buy_probability"] is None
         else:
             assert 0.0 <= r["buy_probability"] <= 1.0
+
+
+def test_forecasts_beat_the_last_period_and_zero(spark, data_dir):
+    for scale in ("sf0.001", "sf0.01"):
+        rows = batch.product_demand_forecast(spark, os.path.join(data_dir, scale)).collect()
+        units = {(r.StockCode, r.cutoff): r.actual_units for r in rows}
+        # Only rows whose preceding period is a row too can be compared with it.
+        known = [(r, units[key]) for r in rows if (key := (r.StockCode, r.cutoff - timedelta(days=28))) in units]
+        error = sum((r.predicted_units - r.actual_units) ** 2 for r, _ in known)
+        assert error < sum((last - r.actual_units) ** 2 for r, last in known)
+        assert sum((r.predicted_units - r.actual_units) ** 2 for r in rows) < sum(r.actual_units**2 for r in rows)

@@ -32,16 +32,6 @@ def as_of_date(as_of: str | _dt.date | None = None) -> Column:
     return F.lit(as_of).cast("date")
 
 
-def with_current_date(df, as_of=None, name: str = "CurrentDate"):
-    """Adds the reference day as a column."""
-    return df.withColumn(name, as_of_date(as_of))
-
-
-def days_difference(end: Column | str, start: Column | str) -> Column:
-    """Whole calendar days from start to end; negative when start is later."""
-    return F.datediff(end, start)
-
-
 def lookback_start(now: Column | str, minutes: int = 5) -> Column:
     """A timestamp minus a number of minutes."""
     now_col = F.col(now) if isinstance(now, str) else now

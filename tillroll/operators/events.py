@@ -196,11 +196,6 @@ def first_workflow_id(lookup: DataFrame) -> DataFrame:
     )
 
 
-def first_match(df: DataFrame, order_by: Sequence) -> DataFrame:
-    """The first row of a lookup in the given order, kept as a DataFrame."""
-    return df.orderBy(*order_by).limit(1)
-
-
 def filter_object_events(
     events: DataFrame,
     sources: Sequence[str] = RULE_SOURCES,

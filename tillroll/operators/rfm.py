@@ -90,11 +90,6 @@ def customer_recency(invoices: DataFrame, as_of=None, extra_keys: Sequence[str]
     return invoices.groupBy(*extra_keys, "CustomerID").agg(recency(as_of))
 
 
-def rename_measures(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Gives result columns their published names."""
-    return df.withColumnsRenamed(mapping)
-
-
 def customer_fm(lines: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Monetary and Frequency per customer of one country."""
     invoices = invoice_totals(clean_lines(lines, country))

@@ -111,3 +111,26 @@ def customer_recommendations(lines: DataFrame, country: str = DEFAULT_COUNTRY, m
     rank = F.row_number().over(Window.partitionBy("CustomerID").orderBy(F.desc("score"), "product"))
     ranked = led_to.join(bought, ["CustomerID", "product"], "left_anti").withColumn("rank", rank)
     return ranked.filter(F.col("rank") <= k).select("CustomerID", "rank", "product", "score")
+
+
+def product_demand_forecast(lines: DataFrame, first: str = "2023-07-03", cutoffs: int = 13, periods: int = 6) -> DataFrame:
+    """Units of each product that sell in the four weeks from each cutoff, and what the weeks before let expect.
+
+    Cutoffs follow each other every four weeks from ``first``, so the time
+    between them is cut into periods that serve both sides.  The forecast is
+    the mean of the ``periods`` before the cutoff, or of those since the
+    product's first sale if there are fewer; periods without a sale count.
+    Products have a row for each cutoff after their first sale.
+    """
+    sold = lines.filter((F.col("StockCode").isNotNull()) & (F.col("Quantity") > 0) & (rounded_price() > 0))
+    # Times are parsed once per product and text.
+    sold = sold.groupBy("StockCode", "InvoiceDate").agg(F.sum("Quantity").alias("units"))
+    period = F.floor(F.datediff(parse_invoice_ts("InvoiceDate"), F.lit(first).cast("date")) / 28).cast("int")
+    units = sold.groupBy("StockCode", period.alias("period")).agg(F.sum("units").alias("units")).filter("period IS NOT NULL")
+    started = units.groupBy("StockCode").agg(F.min("period").alias("first")).filter(F.col("first") < cutoffs)
+    every = started.select("StockCode", "first", F.explode(F.sequence(F.greatest("first", F.lit(-periods)), F.lit(cutoffs - 1))).alias("period"))
+    filled = every.join(units, ["StockCode", "period"], "left").withColumn("units", F.coalesce("units", F.lit(0)))
+    before = Window.partitionBy("StockCode").orderBy("period").rowsBetween(-periods, -1)
+    return filled.withColumn("predicted_units", F.avg("units").over(before)).filter("period >= 0 AND period > first").select(
+        F.date_add(F.lit(first).cast("date"), F.col("period") * 28).alias("cutoff"), "StockCode", F.col("units").alias("actual_units"), "predicted_units"
+    )

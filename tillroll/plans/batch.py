@@ -137,6 +137,10 @@ def customer_recommendations(spark: SparkSession, root: str, country: str = COUN
     return shopping.customer_recommendations(tables.retail_lines(spark, root), country, min_support, k)
 
 
+def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return shopping.product_demand_forecast(tables.retail_lines(spark, root))
+
+
 def late_file_report(spark: SparkSession, root: str, days: int = 3) -> DataFrame:
     return events.late_file_report(tables.retail_lines(spark, root), tables.object_events(spark, root), days)
 
