@@ -113,12 +113,12 @@ def customer_recommendations(lines: DataFrame, country: str = DEFAULT_COUNTRY, m
     return ranked.filter(F.col("rank") <= k).select("CustomerID", "rank", "product", "score")
 
 
-def product_demand_forecast(lines: DataFrame, first: str = "2023-07-03", cutoffs: int = 13, periods: int = 6) -> DataFrame:
+def product_demand_forecast(lines: DataFrame, first: str = "2023-07-03", cutoffs: int = 13, periods: int = 13) -> DataFrame:
     """Units of each product that sell in the four weeks from each cutoff, and what the weeks before let expect.
 
     Cutoffs follow each other every four weeks from ``first``, so the time
     between them is cut into periods that serve both sides.  The forecast is
-    the mean of the ``periods`` before the cutoff, or of those since the
+    the mean of the ``periods`` before the cutoff (a year), or of those since the
     product's first sale if there are fewer; periods without a sale count.
     Products have a row for each cutoff after their first sale.
     """

@@ -1,4 +1,4 @@
--- Units sold per product in the four weeks from each cutoff, and the mean of up to six such periods before.
+-- Units sold per product in the four weeks from each cutoff, and the mean of up to thirteen such periods before.
 WITH typed AS (
   SELECT *,
     CASE WHEN isnan(UnitPrice) OR isinf(UnitPrice) THEN NULL
@@ -16,6 +16,6 @@ started AS (SELECT StockCode, min(period) AS first FROM units GROUP BY ALL),
 cutoffs AS (SELECT unnest(range(0, 13)) AS n)
 SELECT DATE '2023-07-03' + CAST(28 * n AS INTEGER) AS cutoff, s.StockCode,
        CAST(coalesce(sum(units) FILTER (period = n), 0) AS BIGINT) AS actual_units,
-       coalesce(sum(units) FILTER (period < n AND period >= n - 6), 0)::DOUBLE / least(6, n - first) AS predicted_units
+       coalesce(sum(units) FILTER (period < n AND period >= n - 13), 0)::DOUBLE / least(13, n - first) AS predicted_units
 FROM cutoffs JOIN started s ON first < n JOIN units u ON u.StockCode = s.StockCode
 GROUP BY n, s.StockCode, first
