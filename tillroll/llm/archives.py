@@ -125,7 +125,8 @@ def write_archives(pages: DataFrame, folder: str, least: int = 1000, size: int =
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = stored(
         pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long"), "url", payload.alias("payload"))
-        .withColumns({"digest": F.sha1("payload"), "size": F.octet_length("payload")})
+        .withColumns({"digest": F.sha1("payload"), "size": F.octet_length("payload")}),
+        compression="zstd",
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
