@@ -38,11 +38,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored(df: DataFrame, compression: str = "snappy") -> DataFrame:
+def stored(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Writes ``df`` as a Parquet table in the checkpoint folder and reads it back.
 
     Like ``checkpointed``, but columnar and compressed: for wide rows that
-    later steps read in part. For long texts "zstd" saves disk.
+    later steps read in part. Compression is the session's unless given; for long texts "zstd" saves disk.
     """
     path = f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}.parquet"
     df.write.parquet(path, compression=compression)
