@@ -36,6 +36,18 @@ def test_catalog_keeps_values_when_later_files_widen_a_column(spark, tmp_path):
     assert spark.read.parquet(out).count() == 3  # the second run appended to the first one's row
 
 
+def test_files_lie_under_their_keys(spark, tmp_path):
+    # Made-up keys for the test: in subfolders, or with the slashes encoded in the file's name.
+    names = {"csv/2024/a.csv": "csv/2024/a.csv", "csv%2F2024%2Fb c+d.csv": "csv/2024/b c+d.csv", "csv%2F2024%2Faño%25.csv": "csv/2024/año%.csv", "d%41.csv": "d%41.csv"}
+    for name in names:
+        (tmp_path / "landing" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "landing" / name).write_text(HEADER + "1,2,X,2,12/1/2010 8:26,3,17850,United Kingdom\n")
+    lines = files.scan_csv_folder(spark, str(tmp_path / "landing"))
+    assert sorted(r.file_key for r in lines.collect()) == sorted(names.values())
+    catalog.crawl_landing_folder(spark, str(tmp_path / "landing"), "under_keys", "lines", str(tmp_path / "state"))
+    assert catalog.scan_catalog_lines(spark, "under_keys", "lines").count() == len(names)
+
+
 def test_line_breaks_in_quoted_fields_stay_in_one_line(spark, tmp_path):
     land(tmp_path / "landing", "a", '1,2,"TWO\nLINES",2,12/1/2010 8:26,3,17850,United Kingdom')
     typed = jobs.ingest_retail_csv(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "bad")).collect()
