@@ -70,19 +70,30 @@ def match_returns_to_sales(lines: DataFrame, country: str = DEFAULT_COUNTRY) ->
     )
 
 
+def basket_items(lines: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Each product of each basket once, stored; a basket is an invoice with a number and its customer."""
+    items = clean_lines(lines, country).filter(F.col("InvoiceNo").isNotNull() & F.col("StockCode").isNotNull())
+    return stored(items.select("InvoiceNo", "CustomerID", "StockCode").distinct())
+
+
 def products_bought_together(lines: DataFrame, country: str = DEFAULT_COUNTRY, min_support: float = 0.01) -> DataFrame:
-    """Ordered pairs of products that share at least ``min_support`` of all baskets.
+    """Ordered pairs of products that share at least ``min_support`` of all baskets."""
+    return common_pairs(basket_items(lines, country), min_support)
+
+
+def common_pairs(items: DataFrame, min_support: float) -> DataFrame:
+    """The pairs of :func:`products_bought_together` among the items of baskets.
 
     A pair can only be that common if both of its products are. Rare products
     leave first, so a basket pairs at most the common ones, whose number is
-    bounded by the mean basket size divided by ``min_support``.
+    bounded by the mean basket size divided by ``min_support``. The common
+    products are stored: Spark sees how few they are and leaves the items
+    where they lie when it joins them.
     """
     basket = ["InvoiceNo", "CustomerID"]
-    items = clean_lines(lines, country).filter(F.col("InvoiceNo").isNotNull() & F.col("StockCode").isNotNull())
-    items = stored(items.select(*basket, "StockCode").distinct())
-    total = items.select(*basket).distinct().agg(F.count("*")).scalar()
+    total = F.lit(items.select(*basket).distinct().count()).cast("bigint")
     enough = F.lit(Decimal(str(min_support))) * total
-    common = items.groupBy("StockCode").agg(F.count("*").alias("holders")).filter(F.col("holders") >= enough)
+    common = stored(items.groupBy("StockCode").agg(F.count("*").alias("holders")).filter(F.col("holders") >= enough))
     held = items.join(common, "StockCode").groupBy(*basket).agg(F.collect_list(F.struct("StockCode", "holders")).alias("held"))
     pairs = held.select(F.explode("held").alias("a"), "held").select("a", F.explode("held").alias("b"))
     pairs = pairs.filter("a.StockCode <> b.StockCode").groupBy("a", "b").agg(F.count("*").alias("baskets"))
@@ -103,13 +114,22 @@ def customer_recommendations(lines: DataFrame, country: str = DEFAULT_COUNTRY, m
     from the customer's products; ties go to the smaller code.  Pairs are
     those of :func:`products_bought_together`, whose number the support
     bounds, so each customer meets few of them.
+
+    A customer's products are gathered once, and all that follows stays where
+    they are. Each product also leads to itself, which marks it as bought.
     """
-    pairs = stored(products_bought_together(lines, country, min_support).select("product", "also_bought", "confidence"))
-    known = clean_lines(lines, country).filter("InvoiceNo IS NOT NULL AND StockCode IS NOT NULL")
-    bought = stored(known.select("CustomerID", F.col("StockCode").alias("product")).distinct())
-    led_to = bought.join(pairs, "product").groupBy("CustomerID", F.col("also_bought").alias("product")).agg(F.max("confidence").alias("score"))
+    items = basket_items(lines, country)
+    pairs = stored(common_pairs(items, min_support).select("product", "also_bought", "confidence"))
+    paired = pairs.select("product").distinct()
+    own = paired.select("product", F.col("product").alias("also_bought"), F.lit(None).cast("double").alias("confidence"), F.lit(True).alias("own"))
+    leads = stored(pairs.withColumn("own", F.lit(False)).unionAll(own))
+    wanted = items.withColumnRenamed("StockCode", "product").join(leads.filter("own"), "product", "left_semi")
+    bought = wanted.groupBy("CustomerID").agg(F.collect_set("product").alias("products"))
+    # Every product here leads somewhere. A left join keeps Spark from moving the customers instead of the leads.
+    led_to = bought.select("CustomerID", F.explode("products").alias("product")).join(leads, "product", "left")
+    led_to = led_to.groupBy("CustomerID", F.col("also_bought").alias("product")).agg(F.max("confidence").alias("score"), F.bool_or("own").alias("own"))
     rank = F.row_number().over(Window.partitionBy("CustomerID").orderBy(F.desc("score"), "product"))
-    ranked = led_to.join(bought, ["CustomerID", "product"], "left_anti").withColumn("rank", rank)
+    ranked = led_to.filter("NOT own").withColumn("rank", rank)
     return ranked.filter(F.col("rank") <= k).select("CustomerID", "rank", "product", "score")
 
 
