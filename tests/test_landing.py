@@ -132,3 +132,16 @@ def test_damaged_lines_are_set_aside_as_they_are(spark, tmp_path):
         jobs.quarantine_damaged_lines(spark, str(tmp_path / "store"), str(tmp_path / "out"), str(tmp_path / "bad"))
     assert len(typed) == 2 * (len(lines) - len(damaged) - 1)
     assert {(r.Description, r.Country) for r in typed} == {('A, "B"', "United Kingdom"), ("TWO\n\rLINES", "\\"), ("X", None)}
+
+
+def test_objects_are_found_under_keys_that_no_path_can_hold(spark, tmp_path):
+    # Made-up keys for the test: one begins with another, and one has a colon. Files are named by their percent-encoded keys.
+    keys = ["in/a.csv", "in/a.csv/1", "in/10:30 + ä.csv"]
+    (tmp_path / "store/b").mkdir(parents=True)
+    for i, key in enumerate(keys, 1):
+        (tmp_path / "store/b" / files.encoded_name(key)).write_text(HEADER + f"1,2,X,{i},12/1/2010 8:26,3,17850,United Kingdom\n1,CUT\n"[: None if i == 1 else -6])
+    missed = spark.createDataFrame([("b", k) for k in keys], "bucket_name string, object_key string")
+    got = jobs.reprocess_missed_files_job(spark, str(tmp_path / "store"), missed, str(tmp_path / "out")).collect()
+    assert {r.file_key: float(r.Monetary) for r in got} == {k: 3.0 * i for i, k in enumerate(keys, 1)}
+    damaged = jobs.quarantine_damaged_lines(spark, str(tmp_path / "store"), str(tmp_path / "whole"), str(tmp_path / "bad")).collect()
+    assert [tuple(r) for r in damaged] == [("b", "in/a.csv", 2, "1,CUT")]
