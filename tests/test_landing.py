@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import parse_invoice_ts
 from tillroll.functions.events import extract_event_payload
 from tillroll.operators import rfm
-from tillroll.plans import jobs
+from tillroll.plans import batch, jobs
 from tillroll.sources import catalog, files
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
@@ -145,3 +145,26 @@ def test_objects_are_found_under_keys_that_no_path_can_hold(spark, tmp_path):
     assert {r.file_key: float(r.Monetary) for r in got} == {k: 3.0 * i for i, k in enumerate(keys, 1)}
     damaged = jobs.quarantine_damaged_lines(spark, str(tmp_path / "store"), str(tmp_path / "whole"), str(tmp_path / "bad")).collect()
     assert [tuple(r) for r in damaged] == [("b", "in/a.csv", 2, "1,CUT")]
+
+
+def test_lines_are_summed_before_triggered_files_are_picked(spark, tmp_path):
+    # Made-up lines of two files, one run and its audit record. No table is small enough to be sent to every task.
+    rows = [("1", 2, "12/1/2010 8:26", 3.0, 17850, "United Kingdom", "b", f"csv/{i}.csv") for i in (0, 0, 1)]
+    at = F.expr("TIMESTAMP_NTZ '2024-01-01 10:00:00'")
+    body = '{"requestParameters": {"eventPayload": {"eventId": "e", "eventBody": "{\\"detail\\": {\\"bucket\\": {\\"name\\": \\"b\\"}, \\"object\\": {\\"key\\": \\"csv/0.csv\\"}}}"}}}'
+    made = {
+        "retail_lines": spark.createDataFrame(rows, "InvoiceNo string, Quantity long, InvoiceDate string, UnitPrice double, CustomerID long, Country string, file_bucket string, file_key string"),
+        "workflow_runs": spark.createDataFrame([("w", "r", "[e]")], "name string, run_id string, event_ids string").withColumn("started_at", at),
+        "audit_events": spark.createDataFrame([("a", "NotifyEvent", body)], "EventId string, EventName string, CloudTrailEvent string").withColumn("timestamp", at),
+    }
+    for name, df in made.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = batch.triggered_file_rfm(spark, str(tmp_path))
+        picked = got._jdf.queryExecution().optimizedPlan().toString().split("Join LeftSemi")[1]
+        assert "Aggregate" in picked.split("Relation")[0]
+        assert [(r.run_id, r.CustomerID, float(r.Monetary), r.Frequency) for r in got.collect()] == [("r", 17850, 12.0, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

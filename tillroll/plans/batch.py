@@ -233,11 +233,14 @@ def triggered_file_rfm(
 
     Each resolved file is aggregated once, however many runs name it, and the
     per-file results are then joined to the runs.  The resolved runs, one row
-    each, are stored first, so the audit log is parsed once.
+    each, are stored first, so the audit log is parsed once.  Lines are summed
+    to invoices before the triggered files are picked: with many files that
+    join sorts its rows, and there are far fewer invoices than lines.
     """
     resolved = stored(resolve_trigger_objects(spark, root, minutes).filter(F.col("object_key").isNotNull()))
-    lines = events.select_triggered_rows(tables.retail_lines(spark, root), resolved)
-    per_file = rfm.customer_rfm(lines, country, as_of, extra_keys=("file_bucket", "file_key"))
+    file = ("file_bucket", "file_key")
+    invoices = rfm.invoice_totals(cleaning.clean_lines(tables.retail_lines(spark, root), country), file)
+    per_file = rfm.customer_rfm_from_invoices(events.select_triggered_rows(invoices, resolved), as_of, file)
     cond = (per_file["file_bucket"] == resolved["bucket_name"]) & (per_file["file_key"] == resolved["object_key"])
     return per_file.join(resolved, cond).select("run_id", "CustomerID", "Monetary", "Frequency", "Recency")
 
