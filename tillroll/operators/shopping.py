customer_recommendations: follow products only as far as needed

Symptom: customer_recommendations spills to disk in its last stage, which holds every product that a customer's purchases lead to.
Evidence: on 10.2 million lines the largest task of that stage held 470 MB, though all its tasks together read 20 MB; with 1.8 GB of memory and 8 MB partitions it spilled 249 MB.
Fix: a product's pairs are ranked by confidence, and each customer follows them only down to the place below which nothing can be among the ten best; results are the same.
Effect: at 1 GB of input CPU 983 -> 881 s, shuffle 1.74 -> 1.74 GB, spill 0.07 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 1980 -> 604 MB; at 6 GB of input CPU 4922 -> 3778 s, shuffle 11.61 -> 11.61 GB, spill 22.02 -> 3.54 GB, read 8.87 -> 8.87 GB, longest task 87 -> 28 s, peak JVM execution memory of a task 5939 -> 1577 MB; with hot keys, at 1 GB of input CPU 818 -> 819 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 973 -> 537 MB.

@@ -107,6 +107,29 @@ def common_pairs(items: DataFrame, min_support: float) -> DataFrame:
     )
 
 
+def ranked_leads(pairs: DataFrame) -> DataFrame:
+    """Each product's pairs with their ``place`` from the greatest confidence down.
+
+    Each product also leads to itself, at place 0, which marks it as bought.
+    """
+    best_first = Window.partitionBy("product").orderBy(F.desc("confidence"), "also_bought")
+    placed = pairs.withColumns({"own": F.lit(False), "place": F.row_number().over(best_first)})
+    own = pairs.select("product").distinct().select("product", F.col("product").alias("also_bought"), F.lit(None).cast("double").alias("confidence"), F.lit(True).alias("own"), F.lit(0).alias("place"))
+    return placed.unionAll(own)
+
+
+def candidates(bought: DataFrame, leads: DataFrame, k: int) -> DataFrame:
+    """What each customer's products lead to, as far down as one of their ``k`` best can stand.
+
+    All that stands above a product in a list scores at least as well. So below
+    ``k`` places, and one more for each product the customer has bought,
+    nothing can be among the best.
+    """
+    each = bought.select("CustomerID", (F.size("products") + k).alias("deepest"), F.explode("products").alias("owned"))
+    # Every product here leads somewhere. A left join keeps Spark from moving the customers instead of the leads.
+    return each.join(leads, (F.col("owned") == F.col("product")) & (F.col("place") <= F.col("deepest")), "left")
+
+
 def customer_recommendations(lines: DataFrame, country: str = DEFAULT_COUNTRY, min_support: float = 0.01, k: int = 10) -> DataFrame:
     """For each customer the ``k`` products that best go with what they have bought, without those they have bought.
 
@@ -116,17 +139,14 @@ def customer_recommendations(lines: DataFrame, country: str = DEFAULT_COUNTRY, m
     bounds, so each customer meets few of them.
 
     A customer's products are gathered once, and all that follows stays where
-    they are. Each product also leads to itself, which marks it as bought.
+    they are.
     """
     items = basket_items(lines, country)
     pairs = stored(common_pairs(items, min_support).select("product", "also_bought", "confidence"))
-    paired = pairs.select("product").distinct()
-    own = paired.select("product", F.col("product").alias("also_bought"), F.lit(None).cast("double").alias("confidence"), F.lit(True).alias("own"))
-    leads = stored(pairs.withColumn("own", F.lit(False)).unionAll(own))
+    leads = stored(ranked_leads(pairs))
     wanted = items.withColumnRenamed("StockCode", "product").join(leads.filter("own"), "product", "left_semi")
     bought = wanted.groupBy("CustomerID").agg(F.collect_set("product").alias("products"))
-    # Every product here leads somewhere. A left join keeps Spark from moving the customers instead of the leads.
-    led_to = bought.select("CustomerID", F.explode("products").alias("product")).join(leads, "product", "left")
+    led_to = candidates(bought, leads, k)
     led_to = led_to.groupBy("CustomerID", F.col("also_bought").alias("product")).agg(F.max("confidence").alias("score"), F.bool_or("own").alias("own"))
     rank = F.row_number().over(Window.partitionBy("CustomerID").orderBy(F.desc("score"), "product"))
     ranked = led_to.filter("NOT own").withColumn("rank", rank)
