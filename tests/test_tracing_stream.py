@@ -1,5 +1,10 @@
 """Runs resolved as they stream in, whichever of run and record comes first."""
 
+import random
+from unittest.mock import Mock
+
+from pyspark.sql import Row
+
 from tillroll.operators import events
 from tillroll.streaming import tracing
 
@@ -41,3 +46,37 @@ def test_runs_are_resolved_without_later_events(spark, tmp_path):
     add("runs", RUNS, "started_at", [("w", i, ids, f"2024-01-02 10:{at}") for i, ids, at in long_after])
     add("audit", AUDIT, "timestamp", [("g", "NotifyEvent", "2024-01-02 10:49:00", body.format("g", "last"))])
     assert run([], [])["t"] == "last" and held[-1] < held[-2]
+
+
+def test_an_id_costs_few_calls_to_its_state():
+    rng, lookback, stored, timers = random.Random(3), 5000, [], set()
+    state = Mock(get=lambda: iter(list(stored)), appendList=Mock(side_effect=stored.extend), clear=Mock(side_effect=stored.clear))
+    handle = Mock(getListState=Mock(return_value=state), registerTimer=Mock(side_effect=timers.add), deleteTimer=Mock(side_effect=timers.remove))
+    tracer = tracing.TriggerTracer(lookback)
+    tracer.init(handle)
+
+    def row():
+        run, at = rng.choice([None, None, "r1", "r2", "r3", "r4"]), rng.randrange(20_000)
+        # A repeated run starts when it did before.
+        return Row(run_id=run, at=int(run[1]) * 4000 if run else at, bucket_name=None if run else rng.choice("ab"), object_key=None if run else rng.choice("xy"))
+
+    given, found = [], {}
+    for _ in range(40):
+        rows = [row() for _ in range(rng.randrange(1, 4))]
+        before = dict(found)
+        given += rows
+        for r in tracer.handleInputRows(("e",), iter(rows), None):
+            found[r.run_id] = (r.at, r.bucket_name, r.object_key)
+            assert r.event_id == "e" and before.get(r.run_id) != found[r.run_id]
+        records = [(r.at, r.bucket_name, r.object_key) for r in given if r.run_id is None]
+        starts = {r.run_id: r.at for r in given if r.run_id}
+        assert found == {run: max((r for r in records if at - lookback <= r[0] <= at), default=(None,) * 3) for run, at in starts.items()}
+        assert timers == {max([r[0] + lookback for r in records] + list(starts.values())) // 1000 + 1}
+    handle.reset_mock()
+    state.appendList.reset_mock()
+    assert not list(tracer.handleInputRows(("e",), iter(given), None))
+    assert not state.appendList.called and not handle.method_calls
+    assert not list(tracer.handleExpiredTimer(("e",), None, None)) and not stored
+    timers.clear()
+    assert len(list(tracer.handleInputRows(("e",), iter([Row(run_id="r1", at=1, bucket_name=None, object_key=None)]), None))) == 1
+    assert state.appendList.call_count == 1 and [c[0] for c in handle.method_calls] == ["registerTimer"]

stream_resolve_trigger_objects: keep an id's rows in one state list

Symptom: stream_resolve_trigger_objects uses far more CPU time than matching a few rows for each notification id needs, three quarters of it in Python.
Evidence: for each new id the Python processor sent six or more messages to Spark's state, to read two maps, write them, list the timers and set one; on 77,501 audit records and 24,875 runs two runs took 31 CPU seconds each in Python.
Fix: an id's runs and records lie in one list that is read once and only added to, and the timer's time is worked out from them; results are the same, but a stream that was started before has to start again with a new checkpoint and output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1771 -> 1445 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5622 -> 3759 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 6.46 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 70 -> 70 MB; with hot keys, at 1 GB of input CPU 1711 -> 1394 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -80,6 +80,11 @@ class TriggerTracer(StatefulProcessor):
     Times are whole microseconds. A record counts for the runs that start
     within ``lookback`` after it. State goes once no run or record can still
     arrive that would need it.
+
+    Every call to the state is a message to another process, which costs far
+    more than the work on an id's few rows. So they lie in one list that is
+    read once and only added to, and whatever follows from them, such as the
+    time of the timer, is worked out again.
     """
 
     def __init__(self, lookback: int) -> None:
@@ -87,32 +92,42 @@ class TriggerTracer(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.records = handle.getMapState("records", "at bigint, bucket_name string, object_key string", "seen boolean")
-        self.runs = handle.getMapState("runs", "run_id string", "started bigint, at bigint, bucket_name string, object_key string")
+        self.held = handle.getListState("held", "run_id string, at bigint, bucket_name string, object_key string")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        records, runs = {tuple(r) for r in self.records.keys()}, {k[0]: tuple(v) for k, v in self.runs.iterator()}
-        before = dict(runs)
+        held, added = [tuple(r) for r in self.held.get()], []
+        runs, records = {r[0]: r[1] for r in held if r[0] is not None}, {r[1:] for r in held if r[0] is None}
+        new_runs, new_records = {}, set()
         for r in rows:
-            if r.run_id is not None:
-                runs.setdefault(r.run_id, (r.at, None, None, None))
-            elif (record := (r.at, r.bucket_name, r.object_key)) not in records:
-                records.add(record)
-                self.records.updateValue(record, (True,))
-        for run_id, (started, *_) in runs.items():
+            record = (r.at, r.bucket_name, r.object_key)
+            if r.run_id is not None and r.run_id not in runs and r.run_id not in new_runs:
+                new_runs[r.run_id] = r.at
+            elif r.run_id is None and record not in records and record not in new_records:
+                new_records.add(record)
+            else:
+                continue
+            added.append((r.run_id, *record))
+        if not added:
+            return
+        self.held.appendList(added)
+        records |= new_records
+        for run_id, started in (runs | new_runs).items():
             inside = [r for r in records if started - self.lookback <= r[0] <= started]
             best = max(inside, key=lambda r: (r[0], r[1] or "", r[2] or ""), default=(None, None, None))
-            if before.get(run_id) != (started, *best):
-                self.runs.updateValue((run_id,), (started, *best))
+            if run_id in new_runs or best in new_records:
                 yield Row(run_id=run_id, event_id=key[0], at=best[0], bucket_name=best[1], object_key=best[2])
-        latest = max([r[0] + self.lookback for r in records] + [r[0] for r in runs.values()])
-        for timer in self.handle.listTimers():
-            self.handle.deleteTimer(timer)
-        self.handle.registerTimer(latest // 1000 + 1)
+        before, now = self.expiry(held), self.expiry(held + added)
+        if before != now:
+            if before is not None:
+                self.handle.deleteTimer(before)
+            self.handle.registerTimer(now)
+
+    def expiry(self, held: Sequence[tuple]) -> int | None:
+        """The first millisecond at which nothing can still need the rows; None if there are none."""
+        return max(at + self.lookback * (run_id is None) for run_id, at, *_ in held) // 1000 + 1 if held else None
 
     def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
-        self.records.clear()
-        self.runs.clear()
+        self.held.clear()
         return iter(())
 
 
